@@ -1,0 +1,8 @@
+"""Streaming jobs."""
+
+
+def stream_apply_ledger_changes(spark, tables_dir):
+    raise NotImplementedError
+
+
+stream_retention_kpi = stream_daily_churns = stream_viewing_minutes_hourly = stream_winback_latency = stream_apply_ledger_changes
