@@ -392,3 +392,12 @@ def term_mismatch_check(spark, tables_dir):
 
 def change_arrival_lag(spark, tables_dir):
     return quality.change_arrival_lag(change_feed(spark, tables_dir))
+
+
+# Models ----------------------------------------------------------------------
+
+def churn_risk_model(spark, tables_dir):
+    """Train the churn model on ended terms and score running subscriptions."""
+    from churnlens.operators import model
+    return model.churn_risk_scores(clean(spark, tables_dir), sessions(spark, tables_dir),
+                                   accounts(spark, tables_dir))

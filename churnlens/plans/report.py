@@ -1,5 +1,93 @@
-"""Nightly retention report."""
+"""Nightly retention report.
 
+Ingests the raw ledger and sessions once, stores the clean tables, then
+computes every retention, cohort, winback, gap and data-quality metric from
+the stored tables and writes each result under ``<output root>/report/``.
+Reading the stored clean ledger back cuts the lineage, so each metric scans a
+typed, de-duplicated table with filter and column pushdown instead of
+re-validating the raw ledger. Rerunning replaces every table.
+"""
 
-def retention_report(spark, tables_dir):
-    raise NotImplementedError
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnlens.operators import (cohorts, coverage, gaps, lifecycle, quality, saves, snapshot,
+                                 usage, winback)
+from churnlens.plans import jobs
+from churnlens.sources.tables import output_root, read_table, write_table
+
+
+def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
+    """Metric tables of the report, each computed from the stored inputs."""
+    def latency(t):
+        return winback.winback_latency(t["ledger"])
+
+    def bands(t):
+        return gaps.gap_cohorts(gaps.gap_winbacks(t["ledger"]))
+
+    return {
+        "retention_kpi": lambda t: snapshot.retention_kpi(t["ledger"]),
+        "retention_by_offer": lambda t: snapshot.retention_by_offer(t["ledger"]),
+        "retention_by_product": lambda t: snapshot.retention_by_product(t["ledger"]),
+        "retention_by_country": lambda t: snapshot.retention_by_country(t["ledger"]),
+        "retention_by_country_dominant": lambda t: snapshot.retention_by_country_dominant(t["ledger"]),
+        "retention_by_segment": lambda t: snapshot.retention_by_segment(t["ledger"], t["accounts"]),
+        "cohort_retention": lambda t: cohorts.cohort_retention(t["ledger"]),
+        "cohort_retention_rates": lambda t: cohorts.cohort_retention_rates(t["ledger"]),
+        "cohort_retention_coverage": lambda t: cohorts.cohort_retention_coverage(t["ledger"]),
+        "renewal_behavior": lambda t: lifecycle.renewal_behavior(t["ledger"]),
+        "winback_rate": lambda t: lifecycle.winback_rate(t["ledger"]),
+        "winback_rate_require_churn": lambda t: lifecycle.winback_rate(t["ledger"], require_churn=True),
+        "customer_tenure": lambda t: lifecycle.customer_tenure(t["ledger"]),
+        "product_breadth": lambda t: lifecycle.product_breadth(t["ledger"]),
+        "product_breadth_overlapping": lambda t: coverage.product_breadth_overlapping(t["ledger"]),
+        "customer_summary": lambda t: coverage.customer_summary(t["ledger"]),
+        "coverage_spells": lambda t: coverage.coverage_spells(t["ledger"]),
+        "monthly_active_customers": lambda t: coverage.monthly_active_customers(t["ledger"]),
+        "monthly_movements": lambda t: coverage.monthly_movements(t["ledger"]),
+        "mrr_by_month": lambda t: coverage.mrr_by_month(t["ledger"], t["catalog"]),
+        "winback_latency": lambda t: latency(t).select(*winback.LATENCY_COLUMNS),
+        "latency_summary": lambda t: winback.latency_summary(latency(t)),
+        "latency_by_product": lambda t: winback.latency_by_product(latency(t), t["ledger"]),
+        "latency_by_offer": lambda t: winback.latency_by_offer(latency(t), t["ledger"]),
+        "latency_buckets": lambda t: winback.latency_buckets(latency(t)),
+        "product_winback_latency": lambda t: winback.product_winback_latency(t["ledger"]),
+        "inferred_winbacks": lambda t: winback.inferred_winbacks(t["ledger"]),
+        "product_save_rate": lambda t: saves.product_save_rate(t["ledger"]),
+        "early_renewals_previous": lambda t: saves.early_renewals_previous(t["ledger"]),
+        "gap_cohort_summary": lambda t: gaps.gap_cohort_summary(bands(t)),
+        "gap_cohort_usage_per_user": lambda t: gaps.gap_cohort_usage_per_user(bands(t)),
+        "gap_cohort_engagement": lambda t: gaps.gap_cohort_engagement(bands(t)),
+        "heatmap_tiles": lambda t: gaps.heatmap_tiles(bands(t)),
+        "term_usage": lambda t: usage.term_usage(t["ledger"], t["sessions"]),
+        "usage_before_churn": lambda t: usage.usage_before_churn(t["ledger"], t["sessions"]),
+        "latest_version_conflicts": lambda t: quality.latest_version_conflicts(t["ledger"]),
+        "sessions_outside_term": lambda t: quality.sessions_outside_term(t["sessions"], t["ledger"]),
+        "account_reconciliation": lambda t: quality.account_reconciliation(t["ledger"], t["accounts"]),
+        "term_mismatch_check": lambda t: quality.term_mismatch_check(t["ledger"], t["offers"]),
+    }
+
+
+def retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the nightly report; return one row per written table with its row
+    count, read back from storage."""
+    root = output_root(spark, tables_dir)
+    inputs = {
+        "ledger": jobs.ingest_ledger(spark, tables_dir),
+        "sessions": jobs.ingest_viewing_sessions(spark, tables_dir),
+        "accounts": read_table(spark, tables_dir, "accounts"),
+        "catalog": read_table(spark, tables_dir, "product_catalog"),
+        "offers": read_table(spark, tables_dir, "offer_terms"),
+    }
+    written = []
+    for name, metric in report_metrics().items():
+        stored = write_table(metric(inputs), f"{root}/report/{name}")
+        written.append(stored.agg(F.count(F.lit(1)).alias("rows"))
+                       .select(F.lit(name).alias("table"), "rows",
+                               F.lit(f"{root}/report/{name}").alias("path")))
+    return reduce(DataFrame.unionByName, written)
