@@ -166,9 +166,14 @@ def export_csv(clean: DataFrame, path: str) -> None:
 
 
 def read_exported_csv(spark, path: str) -> DataFrame:
-    """Read a folder written by ``export_csv`` back with the clean types."""
+    """Read a folder written by ``export_csv`` back with the clean types.
+
+    The reader returns an unquoted empty field as its ``nullValue`` and a
+    quoted ``""`` as its ``emptyValue``; naming a NUL character as the NULL
+    marker keeps the two apart, so NULL and empty text both survive."""
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = ""
+    opts["nullValue"] = "\u0000"
     return spark.read.schema(EXPORT_SCHEMA).options(**opts).csv(path)
 
 
