@@ -31,6 +31,12 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_src.clean_ledger(raw_ledger(spark, tables_dir))
 
 
+def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ledger rows with delivery copies kept, for metrics that only use
+    maxima, minima, logical OR or distinct counts (see ``valid_rows``)."""
+    return ledger_src.valid_rows(raw_ledger(spark, tables_dir))
+
+
 def sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_sessions(read_table(spark, tables_dir, "viewing_sessions"))
 
@@ -98,7 +104,7 @@ def fill_usage(spark: SparkSession, tables_dir: str, seed: int = usage.FILL_SEED
 # Current retention -----------------------------------------------------------
 
 def retention_kpi(spark, tables_dir):
-    return snapshot.retention_kpi(clean(spark, tables_dir))
+    return snapshot.retention_kpi(valid(spark, tables_dir))
 
 
 def customer_status(spark, tables_dir):
@@ -106,11 +112,11 @@ def customer_status(spark, tables_dir):
 
 
 def retention_by_offer(spark, tables_dir):
-    return snapshot.retention_by_offer(clean(spark, tables_dir))
+    return snapshot.retention_by_offer(valid(spark, tables_dir))
 
 
 def retention_by_product(spark, tables_dir):
-    return snapshot.retention_by_product(clean(spark, tables_dir))
+    return snapshot.retention_by_product(valid(spark, tables_dir))
 
 
 def dominant_country(spark, tables_dir):
@@ -118,7 +124,7 @@ def dominant_country(spark, tables_dir):
 
 
 def retention_by_country(spark, tables_dir):
-    return snapshot.retention_by_country(clean(spark, tables_dir))
+    return snapshot.retention_by_country(valid(spark, tables_dir))
 
 
 def retention_by_country_dominant(spark, tables_dir):
@@ -126,13 +132,13 @@ def retention_by_country_dominant(spark, tables_dir):
 
 
 def retention_by_segment(spark, tables_dir):
-    return snapshot.retention_by_segment(clean(spark, tables_dir), accounts(spark, tables_dir))
+    return snapshot.retention_by_segment(valid(spark, tables_dir), accounts(spark, tables_dir))
 
 
 # Cohorts ---------------------------------------------------------------------
 
 def customer_cohort(spark, tables_dir):
-    return cohorts.customer_cohort(clean(spark, tables_dir))
+    return cohorts.customer_cohort(valid(spark, tables_dir))
 
 
 def cohort_age(spark, tables_dir):
@@ -140,41 +146,41 @@ def cohort_age(spark, tables_dir):
 
 
 def cohort_retention(spark, tables_dir):
-    return cohorts.cohort_retention(clean(spark, tables_dir))
+    return cohorts.cohort_retention(valid(spark, tables_dir))
 
 
 def cohort_retention_coverage(spark, tables_dir):
-    return cohorts.cohort_retention_coverage(clean(spark, tables_dir))
+    return cohorts.cohort_retention_coverage(valid(spark, tables_dir))
 
 
 def cohort_retention_rates(spark, tables_dir):
-    return cohorts.cohort_retention_rates(clean(spark, tables_dir))
+    return cohorts.cohort_retention_rates(valid(spark, tables_dir))
 
 
 def approx_cohort_retention(spark, tables_dir):
-    return cohorts.cohort_retention(clean(spark, tables_dir), approx_rsd=0.01)
+    return cohorts.cohort_retention(valid(spark, tables_dir), approx_rsd=0.01)
 
 
 # Lifecycle -------------------------------------------------------------------
 
 def renewal_behavior(spark, tables_dir):
-    return lifecycle.renewal_behavior(clean(spark, tables_dir))
+    return lifecycle.renewal_behavior(valid(spark, tables_dir))
 
 
 def customer_flags(spark, tables_dir):
-    return lifecycle.customer_flags(clean(spark, tables_dir))
+    return lifecycle.customer_flags(valid(spark, tables_dir))
 
 
 def winback_rate(spark, tables_dir):
-    return lifecycle.winback_rate(clean(spark, tables_dir))
+    return lifecycle.winback_rate(valid(spark, tables_dir))
 
 
 def winback_rate_require_churn(spark, tables_dir):
-    return lifecycle.winback_rate(clean(spark, tables_dir), require_churn=True)
+    return lifecycle.winback_rate(valid(spark, tables_dir), require_churn=True)
 
 
 def customer_tenure(spark, tables_dir):
-    return lifecycle.customer_tenure(clean(spark, tables_dir))
+    return lifecycle.customer_tenure(valid(spark, tables_dir))
 
 
 def product_changes(spark, tables_dir):
@@ -182,7 +188,7 @@ def product_changes(spark, tables_dir):
 
 
 def product_breadth(spark, tables_dir):
-    return lifecycle.product_breadth(clean(spark, tables_dir))
+    return lifecycle.product_breadth(valid(spark, tables_dir))
 
 
 # Coverage --------------------------------------------------------------------
@@ -204,15 +210,15 @@ def product_breadth_overlapping(spark, tables_dir):
 
 
 def monthly_active_customers(spark, tables_dir):
-    return coverage.monthly_active_customers(clean(spark, tables_dir))
+    return coverage.monthly_active_customers(valid(spark, tables_dir))
 
 
 def monthly_movements(spark, tables_dir):
-    return coverage.monthly_movements(clean(spark, tables_dir))
+    return coverage.monthly_movements(valid(spark, tables_dir))
 
 
 def mrr_by_month(spark, tables_dir):
-    return coverage.mrr_by_month(clean(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
+    return coverage.mrr_by_month(valid(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
 
 
 def customer_summary(spark, tables_dir):

@@ -97,6 +97,16 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
     return dedupe_rows(raw.where(is_valid())).select(*typed_columns())
 
 
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """Valid raw rows typed as ``CLEAN_SCHEMA``, copies of a delivery kept.
+
+    Copies of one ``row_seq`` are identical, so metrics built only from
+    aggregates that ignore repeated rows (maximum, minimum, logical OR,
+    distinct counts) give the same result on these rows as on
+    ``clean_ledger``, without the shuffle that drops the copies."""
+    return raw.where(is_valid()).select(*typed_columns())
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Rejected raw rows, one per ``row_seq``, with the first failing check."""
     rejected = raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())

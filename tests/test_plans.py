@@ -12,7 +12,7 @@ SKIP = {"ingest_ledger", "export_ledger_csv", "ingest_viewing_sessions", "apply_
         "customer_summary", "churn_risk_model"}
 NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == jobs.__name__ and not n.startswith("_")
-               and n not in SKIP and n not in {"raw_ledger", "clean", "sessions", "accounts", "change_feed"})
+               and n not in SKIP and n not in {"raw_ledger", "clean", "valid", "sessions", "accounts", "change_feed"})
 
 
 def _plan(df):
