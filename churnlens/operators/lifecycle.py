@@ -69,11 +69,13 @@ def customer_timeline(clean: DataFrame, order: str = "start") -> DataFrame:
     return out.select("row_seq", "customer_id", "position")
 
 
-def product_changes(clean: DataFrame) -> DataFrame:
+def product_changes(clean: DataFrame, by_version: bool = False) -> DataFrame:
     """Whether each row's product differs from the customer's previous row's
-    (by start date, then row_seq); NULL on a customer's first row."""
-    out = history(clean.select("row_seq", "customer_id", "start_date", "product"),
-                  ["customer_id"], ORDERS["start"], HistorySpec(previous=["product"]))
+    (by start date, then row_seq; with ``by_version`` by start date, version,
+    row_seq); NULL on a customer's first row."""
+    out = history(clean.select("row_seq", "customer_id", "start_date", "version", "product"),
+                  ["customer_id"], ORDERS["version" if by_version else "start"],
+                  HistorySpec(previous=["product"]))
     return out.select("row_seq", "customer_id", "product", "prev_product",
                       (F.col("product") != F.col("prev_product")).alias("product_change"))
 

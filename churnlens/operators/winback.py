@@ -67,6 +67,12 @@ def product_winback_latency(clean: DataFrame) -> DataFrame:
                     "rejoin_date", F.datediff("rejoin_date", "churn_date").alias("days_to_winback"))
 
 
+def latency_clean(matches: DataFrame) -> DataFrame:
+    """Matches with a non-negative latency. With strict or same-day matching
+    every match qualifies; the filter guards matches built by other rules."""
+    return matches.where(F.col("days_to_winback") >= 0)
+
+
 def latency_summary(matches: DataFrame) -> DataFrame:
     """Customers won back and the mean, median and 75th percentile of days
     (exact, linearly interpolated); one row even when there are no matches."""
@@ -121,14 +127,19 @@ def latency_buckets(matches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-def flag_labelled_winbacks(clean: DataFrame, customer_ids: list[int] | None = None) -> DataFrame:
+def flag_labelled_winbacks(clean: DataFrame, customer_ids: list[int] | None = None,
+                           by_version: bool = False) -> DataFrame:
     """Flag winback rows that directly follow a churned row (by start date, then
-    row_seq) and start after its expiry, in three-valued logic."""
+    row_seq; with ``by_version`` by start date, version, row_seq) and start
+    after its expiry, in three-valued logic. ``customer_ids`` keeps only those
+    customers."""
     rows = clean
     if customer_ids is not None:
         rows = rows.where(F.col("customer_id").isin(list(customer_ids)))
-    h = history(rows.select("row_seq", "customer_id", "sub_type", "status", "start_date", "expiry_date"),
-                ["customer_id"], ORDERS["start"], HistorySpec(previous=["status", "expiry_date"]))
+    h = history(rows.select("row_seq", "customer_id", "sub_type", "status", "version", "start_date",
+                            "expiry_date"),
+                ["customer_id"], ORDERS["version" if by_version else "start"],
+                HistorySpec(previous=["status", "expiry_date"]))
     flag = ((F.col("sub_type") == "winback") & (F.col("prev_status") == "churned")
             & (F.col("start_date") > F.col("prev_expiry_date")))
     return h.select("row_seq", "customer_id", "prev_status",

@@ -38,6 +38,33 @@ CLEAN_SCHEMA = T.StructType([
 CLEAN_COLUMNS = [f.name for f in CLEAN_SCHEMA.fields]
 
 
+# Column names used by the original retention scripts, mapped to ours.
+LEGACY_COLUMNS = {
+    "CustomerID": "customer_id",
+    "CusExtID": "external_id",
+    "Country": "country",
+    "Direct_Indirect": "channel",
+    "Product_name": "product",
+    "Offer_period": "offer_period",
+    "Subscription_ID": "subscription_id",
+    "Subscription_version": "version",
+    "Subscription_latest": "is_latest",
+    "Subscription_status": "status",
+    "Subscription_type": "sub_type",
+    "Subscription_start_date": "start_date",
+    "Expiry_date": "expiry_date",
+    "Subsc_Cal_date": "event_date",
+    "Usage_minutes": "usage_minutes",
+}
+
+
+def load_ledger(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Rename a ledger's columns to the raw ledger's names (``LEGACY_COLUMNS`` by
+    default) so ``clean_ledger`` can read it; columns not named pass through."""
+    mapping = LEGACY_COLUMNS if columns is None else columns
+    return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
+
+
 def _in_vocab(c: str, values: tuple[str, ...]):
     return F.coalesce(F.col(c).isin(*values), F.lit(False))
 

@@ -169,3 +169,29 @@ def test_quarantine_reasons_in_order_and_disjoint_from_clean(spark):
 
 def test_mdy_helper_round_trips():
     assert mdy("2024-01-02") == "1/2/2024"
+
+
+def test_version_order_changes_previous_row(spark):
+    from churnlens.operators import lifecycle
+    from samples import sample_b
+    clean = clean_ledger(sample_b(spark))
+    by_start = {r.row_seq: r.prev_product for r in lifecycle.product_changes(clean).collect()}
+    by_version = {r.row_seq: r.prev_product
+                  for r in lifecycle.product_changes(clean, by_version=True).collect()}
+    # Rows 12 and 13 start on the same day; version 1 (row 13) comes first by version.
+    assert by_start[13] == "base" and by_start[12] is None
+    assert by_version[12] == "base" and by_version[13] is None
+    # By version, rows 14 and 20 also directly follow a churned row of their customer.
+    flags = winback.flag_labelled_winbacks(clean, by_version=True).where("winback_flag")
+    assert sorted(r.row_seq for r in flags.collect()) == [14, 17, 20]
+
+
+def test_load_ledger_renames_original_columns(spark):
+    from churnlens.sources.ledger import load_ledger
+    df = spark.createDataFrame([(1, "USA", 2)], "CustomerID long, Country string, row_seq long")
+    assert load_ledger(df).columns == ["customer_id", "country", "row_seq"]
+
+
+def test_latency_clean_keeps_non_negative(spark):
+    m = spark.createDataFrame([(1, 0), (1, 5), (1, -2)], "customer_id long, days_to_winback int")
+    assert sorted(r.days_to_winback for r in winback.latency_clean(m).collect()) == [0, 5]
