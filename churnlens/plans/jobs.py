@@ -135,6 +135,10 @@ def retention_by_segment(spark, tables_dir):
     return snapshot.retention_by_segment(valid(spark, tables_dir), accounts(spark, tables_dir))
 
 
+def retention_by_channel(spark, tables_dir):
+    return snapshot.retention_by_channel(valid(spark, tables_dir))
+
+
 # Cohorts ---------------------------------------------------------------------
 
 def customer_cohort(spark, tables_dir):
@@ -161,6 +165,10 @@ def approx_cohort_retention(spark, tables_dir):
     return cohorts.cohort_retention(valid(spark, tables_dir), approx_rsd=0.01)
 
 
+def winback_rate_by_cohort(spark, tables_dir):
+    return cohorts.winback_rate_by_cohort(valid(spark, tables_dir))
+
+
 # Lifecycle -------------------------------------------------------------------
 
 def renewal_behavior(spark, tables_dir):

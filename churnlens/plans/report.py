@@ -37,6 +37,8 @@ def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
         "retention_by_country": lambda t: snapshot.retention_by_country(t["ledger"]),
         "retention_by_country_dominant": lambda t: snapshot.retention_by_country_dominant(t["ledger"]),
         "retention_by_segment": lambda t: snapshot.retention_by_segment(t["ledger"], t["accounts"]),
+        "retention_by_channel": lambda t: snapshot.retention_by_channel(t["ledger"]),
+        "winback_rate_by_cohort": lambda t: cohorts.winback_rate_by_cohort(t["ledger"]),
         "cohort_retention": lambda t: cohorts.cohort_retention(t["ledger"]),
         "cohort_retention_rates": lambda t: cohorts.cohort_retention_rates(t["ledger"]),
         "cohort_retention_coverage": lambda t: cohorts.cohort_retention_coverage(t["ledger"]),

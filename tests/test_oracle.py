@@ -29,6 +29,8 @@ CASES = {
     "retention_by_country_dominant": (jobs.retention_by_country_dominant,
                                       snapshot.RETENTION_BY_COUNTRY_DOMINANT_SQL),
     "retention_by_segment": (jobs.retention_by_segment, snapshot.RETENTION_BY_SEGMENT_SQL),
+    "retention_by_channel": (jobs.retention_by_channel, snapshot.RETENTION_BY_CHANNEL_SQL),
+    "winback_rate_by_cohort": (jobs.winback_rate_by_cohort, cohorts.WINBACK_RATE_BY_COHORT_SQL),
     "customer_cohort": (jobs.customer_cohort, cohorts.CUSTOMER_COHORT_SQL),
     "cohort_age": (jobs.cohort_age, cohorts.COHORT_AGE_SQL),
     "cohort_retention": (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),

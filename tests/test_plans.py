@@ -31,3 +31,16 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "usage_minutes" not in scan and "country" not in scan
+
+
+def test_ordered_history_shuffles_by_customer_and_day(spark, sf001):
+    import re
+    plan = _plan(jobs.product_changes(spark, sf001))
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, start_date#\d+", plan)
+
+
+def test_duplicate_insensitive_jobs_skip_the_copy_shuffle(spark, sf001):
+    plan = _plan(jobs.retention_kpi(spark, sf001))
+    assert "hashpartitioning(row_seq" not in plan
+    plan = _plan(jobs.customer_status(spark, sf001))
+    assert "hashpartitioning(row_seq" in plan
