@@ -109,11 +109,18 @@ def typed_columns():
     ]
 
 
+# Columns metrics filter on. Copies of a row_seq agree on them, so adding them
+# to the de-duplication key changes nothing, but it lets Spark push a metric's
+# filter on them below the de-duplication shuffle.
+DEDUPE_KEYS = ["row_seq", "customer_id", "status", "sub_type", "is_latest"]
+
+
 def dedupe_rows(raw: DataFrame) -> DataFrame:
     """One row per ``row_seq``. Rows sharing a ``row_seq`` are copies of one
-    delivery, so keeping any one of them loses nothing. The shuffle is on
-    ``row_seq``, which spreads evenly whatever the customer skew."""
-    return raw.dropDuplicates(["row_seq"])
+    delivery, so keeping any one of them loses nothing. The shuffle is keyed
+    by ``row_seq`` (with columns the copies share), which spreads evenly
+    whatever the customer skew."""
+    return raw.dropDuplicates(DEDUPE_KEYS)
 
 
 def clean_ledger(raw: DataFrame) -> DataFrame:

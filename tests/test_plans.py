@@ -40,7 +40,13 @@ def test_ordered_history_shuffles_by_customer_and_day(spark, sf001):
 
 
 def test_duplicate_insensitive_jobs_skip_the_copy_shuffle(spark, sf001):
-    plan = _plan(jobs.retention_kpi(spark, sf001))
-    assert "hashpartitioning(row_seq" not in plan
-    plan = _plan(jobs.customer_status(spark, sf001))
-    assert "hashpartitioning(row_seq" in plan
+    import re
+    copy_shuffle = re.compile(r"hashpartitioning\([^)]*row_seq")
+    assert not copy_shuffle.search(_plan(jobs.retention_kpi(spark, sf001)))
+    assert copy_shuffle.search(_plan(jobs.customer_status(spark, sf001)))
+
+
+def test_event_filters_reach_the_scan_below_the_copy_shuffle(spark, sf001):
+    plan = _plan(jobs.early_winback_rows(spark, sf001))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "EqualTo(sub_type,winback)" in scan
