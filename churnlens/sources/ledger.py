@@ -38,7 +38,7 @@ CLEAN_SCHEMA = T.StructType([
 CLEAN_COLUMNS = [f.name for f in CLEAN_SCHEMA.fields]
 
 
-# Column names used by the original retention scripts, mapped to ours.
+# Column names of the legacy wide ledger export, mapped to ours.
 LEGACY_COLUMNS = {
     "CustomerID": "customer_id",
     "CusExtID": "external_id",

@@ -186,7 +186,7 @@ def test_version_order_changes_previous_row(spark):
     assert sorted(r.row_seq for r in flags.collect()) == [14, 17, 20]
 
 
-def test_load_ledger_renames_original_columns(spark):
+def test_load_ledger_renames_legacy_columns(spark):
     from churnlens.sources.ledger import load_ledger
     df = spark.createDataFrame([(1, "USA", 2)], "CustomerID long, Country string, row_seq long")
     assert load_ledger(df).columns == ["customer_id", "country", "row_seq"]
