@@ -5,12 +5,15 @@ computes every retention, cohort, winback, gap and data-quality metric from
 the stored tables and writes each result under ``<output root>/report/``.
 Reading the stored clean ledger back cuts the lineage, so each metric scans a
 typed, de-duplicated table with filter and column pushdown instead of
-re-validating the raw ledger. Rerunning replaces every table.
+re-validating the raw ledger. The churn-to-rejoin matches and the absence
+bands are stored once and their summaries read them back, so no as-of join
+runs twice. Rerunning replaces every table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +26,11 @@ from churnlens.sources.tables import output_root, read_table, write_table
 
 
 def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
-    """Metric tables of the report, each computed from the stored inputs."""
-    def latency(t):
-        return winback.winback_latency(t["ledger"])
-
-    def bands(t):
-        return gaps.gap_cohorts(gaps.gap_winbacks(t["ledger"]))
+    """Metric tables of the report computed from the stored inputs.
 
+    ``winback_latency`` and ``gap_cohorts`` are the shared intermediates: the
+    churn-to-rejoin matching and the absence bands run once, and the tables of
+    ``derived_metrics`` summarise their stored results."""
     return {
         "retention_kpi": lambda t: snapshot.retention_kpi(t["ledger"]),
         "retention_by_offer": lambda t: snapshot.retention_by_offer(t["ledger"]),
@@ -53,19 +54,12 @@ def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
         "monthly_active_customers": lambda t: coverage.monthly_active_customers(t["ledger"]),
         "monthly_movements": lambda t: coverage.monthly_movements(t["ledger"]),
         "mrr_by_month": lambda t: coverage.mrr_by_month(t["ledger"], t["catalog"]),
-        "winback_latency": lambda t: latency(t).select(*winback.LATENCY_COLUMNS),
-        "latency_summary": lambda t: winback.latency_summary(latency(t)),
-        "latency_by_product": lambda t: winback.latency_by_product(latency(t), t["ledger"]),
-        "latency_by_offer": lambda t: winback.latency_by_offer(latency(t), t["ledger"]),
-        "latency_buckets": lambda t: winback.latency_buckets(latency(t)),
+        "winback_latency": lambda t: winback.winback_latency(t["ledger"]).select(*winback.LATENCY_COLUMNS),
         "product_winback_latency": lambda t: winback.product_winback_latency(t["ledger"]),
         "inferred_winbacks": lambda t: winback.inferred_winbacks(t["ledger"]),
         "product_save_rate": lambda t: saves.product_save_rate(t["ledger"]),
         "early_renewals_previous": lambda t: saves.early_renewals_previous(t["ledger"]),
-        "gap_cohort_summary": lambda t: gaps.gap_cohort_summary(bands(t)),
-        "gap_cohort_usage_per_user": lambda t: gaps.gap_cohort_usage_per_user(bands(t)),
-        "gap_cohort_engagement": lambda t: gaps.gap_cohort_engagement(bands(t)),
-        "heatmap_tiles": lambda t: gaps.heatmap_tiles(bands(t)),
+        "gap_cohorts": lambda t: gaps.gap_cohorts(gaps.gap_winbacks(t["ledger"])),
         "term_usage": lambda t: usage.term_usage(t["ledger"], t["sessions"]),
         "usage_before_churn": lambda t: usage.usage_before_churn(t["ledger"], t["sessions"]),
         "latest_version_conflicts": lambda t: quality.latest_version_conflicts(t["ledger"]),
@@ -75,10 +69,44 @@ def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
     }
 
 
+def derived_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
+    """Report tables summarising the stored ``winback_latency`` and
+    ``gap_cohorts`` tables instead of recomputing them."""
+    return {
+        "latency_summary": lambda t: winback.latency_summary(t["winback_latency"]),
+        "latency_by_product": lambda t: winback.latency_by_product(t["winback_latency"], t["ledger"]),
+        "latency_by_offer": lambda t: winback.latency_by_offer(t["winback_latency"], t["ledger"]),
+        "latency_buckets": lambda t: winback.latency_buckets(t["winback_latency"]),
+        "gap_cohort_summary": lambda t: gaps.gap_cohort_summary(t["gap_cohorts"]),
+        "gap_cohort_usage_per_user": lambda t: gaps.gap_cohort_usage_per_user(t["gap_cohorts"]),
+        "gap_cohort_engagement": lambda t: gaps.gap_cohort_engagement(t["gap_cohorts"]),
+        "heatmap_tiles": lambda t: gaps.heatmap_tiles(t["gap_cohorts"]),
+    }
+
+
+# Session setting: how many report tables are written at once (default 4).
+PARALLELISM_CONF = "spark.churnlens.reportParallelism"
+
+
+def _write_all(metrics: dict[str, Callable[[dict[str, DataFrame]], DataFrame]],
+               inputs: dict[str, DataFrame], root: str, parallelism: int) -> dict[str, DataFrame]:
+    """Write each metric table; independent tables run as concurrent Spark jobs,
+    so the small final stages of one table do not leave executors idle. Every
+    write finishes (or fails) before the first error is raised."""
+    def run(name):
+        return write_table(metrics[name](inputs), f"{root}/report/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(run, name) for name in metrics}
+        wait(futures.values())
+    return {name: f.result() for name, f in futures.items()}
+
+
 def retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the nightly report; return one row per written table with its row
     count, read back from storage."""
     root = output_root(spark, tables_dir)
+    parallelism = max(1, int(spark.conf.get(PARALLELISM_CONF, "4")))
     inputs = {
         "ledger": jobs.ingest_ledger(spark, tables_dir),
         "sessions": jobs.ingest_viewing_sessions(spark, tables_dir),
@@ -86,10 +114,10 @@ def retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "catalog": read_table(spark, tables_dir, "product_catalog"),
         "offers": read_table(spark, tables_dir, "offer_terms"),
     }
-    written = []
-    for name, metric in report_metrics().items():
-        stored = write_table(metric(inputs), f"{root}/report/{name}")
-        written.append(stored.agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("table"), "rows",
-                               F.lit(f"{root}/report/{name}").alias("path")))
+    stored = _write_all(report_metrics(), inputs, root, parallelism)
+    stored |= _write_all(derived_metrics(), inputs | stored, root, parallelism)
+    written = [table.agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(name).alias("table"), "rows",
+                       F.lit(f"{root}/report/{name}").alias("path"))
+               for name, table in stored.items()]
     return reduce(DataFrame.unionByName, written)

@@ -51,3 +51,20 @@ def test_ingest_rerun_replaces(spark, sf001):
     assert first == second
     assert quarantined + second == spark.read.parquet(f"{sf001}/subscription_ledger.parquet") \
         .select("row_seq").distinct().count()
+
+
+def test_report_writes_every_table_and_summaries_match_the_jobs(spark, sf001):
+    from churnlens.plans import report
+    written = {r.table: r.rows for r in report.retention_report(spark, sf001).collect()}
+    assert set(written) == set(report.report_metrics()) | set(report.derived_metrics())
+    root = f"{output_root(spark, sf001)}/report"
+
+    def rows(df):
+        return sorted(tuple((x is None, str(x)) for x in r) for r in df.collect())
+
+    for name in ["latency_summary", "latency_by_product", "latency_by_offer", "latency_buckets",
+                 "gap_cohort_summary", "gap_cohort_usage_per_user", "gap_cohort_engagement",
+                 "heatmap_tiles", "retention_kpi", "cohort_retention"]:
+        stored = spark.read.parquet(f"{root}/{name}")
+        assert stored.count() == written[name]
+        assert rows(stored) == rows(getattr(jobs, name)(spark, sf001)), name
