@@ -75,20 +75,32 @@ def coverage_spells(clean: DataFrame) -> DataFrame:
 def product_breadth_overlapping(clean: DataFrame) -> DataFrame:
     """Histogram of customers by the most distinct products held on one day.
 
-    Per product, terms are merged into spells (which never overlap within a
-    product); a sweep over spell starts (+1) and ends (-1), pre-summed per
-    customer and day, gives the number of products held on each day."""
-    s = spells(clean, ["customer_id", "product"])
-    events = (s.select("customer_id", F.col("spell_start").alias("day"), F.lit(1).alias("delta"))
-              .unionByName(s.select("customer_id", F.col("spell_end").alias("day"),
-                                    F.lit(-1).alias("delta"))))
-    daily = events.groupBy("customer_id", "day").agg(F.sum("delta").alias("delta"))
-    w = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    peak = (daily.withColumn("held", F.sum("delta").over(w))
-            .groupBy("customer_id").agg(F.max("held").alias("peak")))
-    customers = clean.select("customer_id").distinct()
-    per = (customers.join(peak, "customer_id", "left")
-           .select(F.coalesce("peak", F.lit(0)).cast("long").alias("concurrent_products")))
+    A sweep per (customer, product) over term starts (+1) and expiries (-1),
+    pre-summed per day, tells on which days the product is held (some term
+    open); the changes of that 0/1 indicator, summed per customer and day and
+    run along the days, give the number of products held each day. Both windows
+    hold one row per distinct event day of a customer (and product), whatever
+    the customer's size. Repeated copies of a row only add to the open count, so
+    the result is the same with or without them. Customers without a non-empty
+    term count with 0."""
+    terms = (clean.where(F.col("expiry_date") > F.col("start_date"))
+             .select("customer_id", "product", "start_date", "expiry_date"))
+    events = (terms.select("customer_id", "product", F.col("start_date").alias("day"),
+                           F.lit(1).alias("delta"))
+              .unionByName(terms.select("customer_id", "product", F.col("expiry_date").alias("day"),
+                                        F.lit(-1).alias("delta"))))
+    per_product = events.groupBy("customer_id", "product", "day").agg(F.sum("delta").alias("delta"))
+    w_p = Window.partitionBy("customer_id", "product").orderBy("day")
+    held = (F.sum("delta").over(w_p.rowsBetween(Window.unboundedPreceding, 0)) > 0).cast("int")
+    changes = (per_product.withColumn("_held", held)
+               .withColumn("_change", F.col("_held") - F.coalesce(F.lag("_held").over(w_p), F.lit(0)))
+               .groupBy("customer_id", "day").agg(F.sum("_change").alias("_change")))
+    w_c = (Window.partitionBy("customer_id").orderBy("day")
+           .rowsBetween(Window.unboundedPreceding, 0))
+    daily = changes.select("customer_id", F.sum("_change").over(w_c).alias("held"))
+    everyone = clean.select("customer_id", F.lit(0).cast("long").alias("held"))
+    per = (daily.unionByName(everyone).groupBy("customer_id")
+           .agg(F.max("held").cast("long").alias("concurrent_products")))
     return per.groupBy("concurrent_products").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -214,7 +214,7 @@ def coverage_spells(spark, tables_dir):
 
 
 def product_breadth_overlapping(spark, tables_dir):
-    return coverage.product_breadth_overlapping(clean(spark, tables_dir))
+    return coverage.product_breadth_overlapping(valid(spark, tables_dir))
 
 
 def monthly_active_customers(spark, tables_dir):

@@ -79,3 +79,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     many = clean.repartition(13, "row_seq")
     for op in (winback.winback_latency, coverage.covered_days, winback.flag_inferred_winbacks):
         assert sorted(op(one).collect()) == sorted(op(many).collect())
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.integers(0, 30), st.integers(-3, 20),
+                          st.sampled_from(["base", "uhd", "sport"]), st.integers(1, 2)),
+                min_size=1, max_size=40))
+def test_product_breadth_overlapping_equals_day_by_day_count(spark, rows):
+    # Made-up terms with empty, inverted, touching and repeated ranges; n > 1 repeats a row.
+    data = [(c, p, BASE + dt.timedelta(days=d), BASE + dt.timedelta(days=d + e))
+            for c, d, e, p, n in rows for _ in range(n)]
+    df = spark.createDataFrame(data, "customer_id long, product string, start_date date, expiry_date date")
+    got = {r.concurrent_products: r.n for r in coverage.product_breadth_overlapping(df).collect()}
+    peak = {}
+    for c, p, s, e in data:
+        peak.setdefault(c, 0)
+    for c in peak:
+        for day in range(-5, 60):
+            d = BASE + dt.timedelta(days=day)
+            held = {p for cc, p, s, e in data if cc == c and s <= d < e}
+            peak[c] = max(peak[c], len(held))
+    exp = {}
+    for v in peak.values():
+        exp[v] = exp.get(v, 0) + 1
+    assert got == exp
