@@ -38,10 +38,15 @@ def strip_ws(c: str | Column) -> Column:
 
 
 def nfc(c: str | Column) -> Column:
-    """Unicode NFC composition, evaluated in the JVM by ICU (bundled with Spark)."""
+    """Unicode NFC composition, evaluated in the JVM by ICU (bundled with Spark).
+
+    ASCII text is already composed; it is recognised by its character count
+    equalling its UTF-8 byte count and passes through, so the reflective call
+    runs only on the rare values with other characters."""
     s = col(c)
-    return F.when(s.isNotNull(), F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
-                                                 F.lit("compose"), s, F.lit(False)))
+    return (F.when(F.length(s) == F.octet_length(s), s)
+            .when(s.isNotNull(), F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
+                                                 F.lit("compose"), s, F.lit(False))))
 
 
 def norm_country(c: str | Column) -> Column:

@@ -195,3 +195,20 @@ def test_load_ledger_renames_legacy_columns(spark):
 def test_latency_clean_keeps_non_negative(spark):
     m = spark.createDataFrame([(1, 0), (1, 5), (1, -2)], "customer_id long, days_to_winback int")
     assert sorted(r.days_to_winback for r in winback.latency_clean(m).collect()) == [0, 5]
+
+
+def test_norm_country_composes_trims_and_lowers(spark):
+    import unicodedata
+    from churnlens.functions import norm_country
+    # Made-up country spellings: decomposed accents, stray spaces, case, empty and NULL.
+    values = ["Co\u0302te d\u2019Ivoire", "  USA ", "usa", "", "   ", None, " Ko\u0308ln",
+              "\u65e5\u672c", "ESPAN\u0303A "]
+    df = spark.createDataFrame([(v,) for v in values], "country string")
+    got = [r.k for r in df.select(norm_country("country").alias("k")).collect()]
+
+    def expect(v):
+        if v is None:
+            return None
+        s = unicodedata.normalize("NFC", v.strip()).lower()
+        return s or None
+    assert got == [expect(v) for v in values]
