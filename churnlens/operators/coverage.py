@@ -85,10 +85,10 @@ def product_breadth_overlapping(clean: DataFrame) -> DataFrame:
     term count with 0."""
     terms = (clean.where(F.col("expiry_date") > F.col("start_date"))
              .select("customer_id", "product", "start_date", "expiry_date"))
-    events = (terms.select("customer_id", "product", F.col("start_date").alias("day"),
-                           F.lit(1).alias("delta"))
-              .unionByName(terms.select("customer_id", "product", F.col("expiry_date").alias("day"),
-                                        F.lit(-1).alias("delta"))))
+    events = terms.select("customer_id", "product", F.explode(F.array(
+        F.struct(F.col("start_date").alias("day"), F.lit(1).alias("delta")),
+        F.struct(F.col("expiry_date").alias("day"), F.lit(-1).alias("delta")),
+    )).alias("_e")).select("customer_id", "product", "_e.*")
     per_product = events.groupBy("customer_id", "product", "day").agg(F.sum("delta").alias("delta"))
     w_p = Window.partitionBy("customer_id", "product").orderBy("day")
     held = (F.sum("delta").over(w_p.rowsBetween(Window.unboundedPreceding, 0)) > 0).cast("int")
@@ -141,6 +141,44 @@ def mrr_by_month(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.col("active_subscriptions") * F.col("monthly_price")).alias("mrr"))
 
 
+def mrr_movements(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per month: recurring revenue on its first day and how it moved since the
+    previous month's first day, per customer: new (from nothing), expansion
+    (up), contraction (down, not to nothing) and churned (to nothing), so that
+    ``mrr = previous mrr + new + expansion - contraction - churned``.
+
+    A customer's revenue on a month's first day is the list price of each
+    distinct (subscription, product) in force then. Each customer-month is
+    paired with the month before by emitting it twice (as this month's revenue
+    and as next month's previous revenue) and summing per (customer, month):
+    one aggregation, no window and no join, and a large account adds one row
+    per month. Products missing from the catalog
+    are left out; months after the last loaded term show revenue as contracted
+    so far."""
+    months = _in_force_months(clean, ["product"])
+    prices = catalog.select("product", "monthly_price")
+    per = (months.join(prices, "product").groupBy("customer_id", "m")
+           .agg(F.sum("monthly_price").alias("_mrr")))
+    shifted = per.select("customer_id", F.explode(F.array(
+        F.struct(F.col("m").alias("m"), F.col("_mrr").alias("cur"), F.lit(0.0).alias("prev")),
+        F.struct((F.col("m") + 1).alias("m"), F.lit(0.0).alias("cur"), F.col("_mrr").alias("prev")),
+    )).alias("_e")).select("customer_id", "_e.*")
+    pairs = shifted.groupBy("customer_id", "m").agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev"))
+    cur, prev = F.col("cur"), F.col("prev")
+
+    def part(cond, value):
+        return F.sum(F.when(cond, value).otherwise(F.lit(0.0)))
+    return pairs.groupBy("m").agg(
+        F.sum("cur").alias("mrr"),
+        part(prev == 0, cur).alias("new_mrr"),
+        part((prev > 0) & (cur > prev), cur - prev).alias("expansion_mrr"),
+        part((cur > 0) & (cur < prev), prev - cur).alias("contraction_mrr"),
+        part(cur == 0, prev).alias("churned_mrr"),
+        F.count_if(cur > 0).alias("paying_customers")).select(
+        _month_start(F.col("m")).alias("month"), "mrr", "new_mrr", "expansion_mrr",
+        "contraction_mrr", "churned_mrr", "paying_customers")
+
+
 def monthly_movements(clean: DataFrame) -> DataFrame:
     """Per month: customers acquired, customers with a churn expiring in it, and
     customers with a winback starting in it."""
@@ -245,6 +283,23 @@ FROM (SELECT month, product, CAST(count(DISTINCT (customer_id, subscription_id))
 JOIN product_catalog p ON p.product = m.product
 """, _MONTHS_CTE)
 
+# Each customer-month paired with the month before by a full outer join.
+MRR_MOVEMENTS_SQL = with_clean("""
+SELECT month, sum(cur) AS mrr,
+       sum(CASE WHEN prev = 0 THEN cur ELSE 0 END) AS new_mrr,
+       sum(CASE WHEN prev > 0 AND cur > prev THEN cur - prev ELSE 0 END) AS expansion_mrr,
+       sum(CASE WHEN cur > 0 AND cur < prev THEN prev - cur ELSE 0 END) AS contraction_mrr,
+       sum(CASE WHEN cur = 0 THEN prev ELSE 0 END) AS churned_mrr,
+       CAST(count(*) FILTER (WHERE cur > 0) AS BIGINT) AS paying_customers
+FROM (
+  SELECT coalesce(a.month, b.next_month) AS month, coalesce(a.mrr, 0) AS cur, coalesce(b.mrr, 0) AS prev
+  FROM per a FULL OUTER JOIN (SELECT *, CAST(month + INTERVAL 1 MONTH AS DATE) AS next_month FROM per) b
+    ON a.customer_id = b.customer_id AND a.month = b.next_month) AS pairs
+GROUP BY month
+""", _MONTHS_CTE, """per AS (
+  SELECT m.customer_id, m.month, sum(p.monthly_price) AS mrr
+  FROM months m JOIN product_catalog p ON p.product = m.product GROUP BY ALL)""")
+
 MONTHLY_MOVEMENTS_SQL = with_clean("""
 SELECT month,
        CAST(count(DISTINCT customer_id) FILTER (WHERE kind = 'new') AS BIGINT) AS new_customers,

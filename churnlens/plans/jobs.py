@@ -229,6 +229,12 @@ def mrr_by_month(spark, tables_dir):
     return coverage.mrr_by_month(valid(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
 
 
+def mrr_movements(spark, tables_dir):
+    """Revenue on each month's first day and its new, expansion, contraction and
+    churned parts; delivery copies do not change which terms are in force."""
+    return coverage.mrr_movements(valid(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
+
+
 def customer_summary(spark, tables_dir):
     """Build the per-customer summary, store it, and return the stored table."""
     return write_table(coverage.customer_summary(clean(spark, tables_dir)),

@@ -54,6 +54,7 @@ def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
         "monthly_active_customers": lambda t: coverage.monthly_active_customers(t["ledger"]),
         "monthly_movements": lambda t: coverage.monthly_movements(t["ledger"]),
         "mrr_by_month": lambda t: coverage.mrr_by_month(t["ledger"], t["catalog"]),
+        "mrr_movements": lambda t: coverage.mrr_movements(t["ledger"], t["catalog"]),
         "winback_latency": lambda t: winback.winback_latency(t["ledger"]).select(*winback.LATENCY_COLUMNS),
         "product_winback_latency": lambda t: winback.product_winback_latency(t["ledger"]),
         "inferred_winbacks": lambda t: winback.inferred_winbacks(t["ledger"]),

@@ -50,3 +50,19 @@ def test_event_filters_reach_the_scan_below_the_copy_shuffle(spark, sf001):
     plan = _plan(jobs.early_winback_rows(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "EqualTo(sub_type,winback)" in scan
+
+
+def test_mrr_movements_carry_from_month_to_month(spark, sf01):
+    rows = sorted(jobs.mrr_movements(spark, sf01).collect(), key=lambda r: r.month)
+    assert rows
+    by_month = {}
+    for r in jobs.mrr_by_month(spark, sf01).collect():
+        by_month[r.month] = by_month.get(r.month, 0.0) + r.mrr
+    prev = 0.0
+    for r in rows:
+        expected = prev + r.new_mrr + r.expansion_mrr - r.contraction_mrr - r.churned_mrr
+        assert abs(r.mrr - expected) < 1e-6 * max(1.0, r.mrr)
+        assert abs(r.mrr - by_month.get(r.month, 0.0)) < 1e-6 * max(1.0, r.mrr)
+        assert min(r.new_mrr, r.expansion_mrr, r.contraction_mrr, r.churned_mrr) >= 0
+        prev = r.mrr
+    assert rows[-1].mrr == 0 and rows[-1].paying_customers == 0
