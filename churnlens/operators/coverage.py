@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import month_index
-from churnlens.operators.cohorts import customer_cohort
 from churnlens.operators.history import HistorySpec, history
 from churnlens.operators.winback import _INFERRED_CTE, inferred_winbacks
 from churnlens.sources.ledger import with_clean
@@ -181,16 +180,26 @@ def mrr_movements(clean: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def monthly_movements(clean: DataFrame) -> DataFrame:
     """Per month: customers acquired, customers with a churn expiring in it, and
-    customers with a winback starting in it."""
-    new = customer_cohort(clean).select(F.col("cohort_month").alias("month"), "customer_id",
-                                        F.lit("new").alias("kind"))
-    churned = clean.where(F.col("status") == "churned").select(
-        F.trunc("expiry_date", "month").alias("month"), "customer_id", F.lit("churned").alias("kind"))
-    won = clean.where(F.col("sub_type") == "winback").select(
-        F.col("start_month").alias("month"), "customer_id", F.lit("winback").alias("kind"))
-    moves = new.unionByName(churned).unionByName(won).distinct()
+    customers with a winback starting in it.
+
+    One scan emits each row's start month, churn month and winback month as
+    events; after removing repeats, a customer's acquisition month is the
+    earliest start event, found by a window that holds at most three rows per
+    month of the customer."""
+    event = F.explode(F.array(
+        F.struct(F.col("start_month").alias("month"), F.lit("start").alias("kind")),
+        F.when(F.col("status") == "churned",
+               F.struct(F.trunc("expiry_date", "month").alias("month"), F.lit("churned").alias("kind"))),
+        F.when(F.col("sub_type") == "winback",
+               F.struct(F.col("start_month").alias("month"), F.lit("winback").alias("kind"))),
+    ))
+    events = (clean.select("customer_id", event.alias("_e")).where(F.col("_e").isNotNull())
+              .select("customer_id", "_e.*").distinct())
+    is_start = F.col("kind") == "start"
+    first = F.min(F.when(is_start, F.col("month"))).over(Window.partitionBy("customer_id"))
+    moves = events.withColumn("_first", first).where(~is_start | (F.col("month") == F.col("_first")))
     return moves.groupBy("month").agg(
-        F.count_if(F.col("kind") == "new").alias("new_customers"),
+        F.count_if(is_start).alias("new_customers"),
         F.count_if(F.col("kind") == "churned").alias("churned_customers"),
         F.count_if(F.col("kind") == "winback").alias("winback_customers"))
 
