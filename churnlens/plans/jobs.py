@@ -399,7 +399,9 @@ def latest_version_conflicts(spark, tables_dir):
 
 
 def sessions_outside_term(spark, tables_dir):
-    return quality.sessions_outside_term(sessions(spark, tables_dir), clean(spark, tables_dir))
+    """Whether a term covers a session, and whether the subscription is known,
+    do not change with repeated copies of ledger rows, so copies are kept."""
+    return quality.sessions_outside_term(sessions(spark, tables_dir), valid(spark, tables_dir))
 
 
 def account_reconciliation(spark, tables_dir):
