@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import month_index
 from churnlens.operators.history import HistorySpec, history
-from churnlens.operators.winback import _INFERRED_CTE, inferred_winbacks
+from churnlens.operators.lifecycle import ORDERS
+from churnlens.operators.winback import _INFERRED_CTE, inferred_flag
 from churnlens.sources.ledger import with_clean
 
 
@@ -206,12 +207,24 @@ def monthly_movements(clean: DataFrame) -> DataFrame:
 
 def customer_summary(clean: DataFrame) -> DataFrame:
     """Per customer: overlap-free days subscribed, and the number and mean days
-    of inferred winbacks (both NULL, not 0, without any)."""
-    wins = inferred_winbacks(clean).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("winback_count"),
-        F.avg("days_to_winback").alias("avg_days_to_winback"))
-    return (covered_days(clean).join(wins, "customer_id", "left")
-            .select("customer_id", "total_days_in_system", "winback_count", "avg_days_to_winback"))
+    of inferred winbacks (both NULL, not 0, without any).
+
+    Both come from one ordered pass, by start date, version and row_seq: the
+    covered days need only the start order (ties on a start day may come in any
+    order without changing the union), the inferred winbacks need the version
+    order. One aggregation per customer then gives all three columns."""
+    rows = clean.select("customer_id", "row_seq", "subscription_id", "status", "version",
+                        "start_date", "expiry_date")
+    h = history(rows, ["customer_id"], ORDERS["version"],
+                HistorySpec(previous=["subscription_id", "status", "expiry_date"],
+                            max_before={"_covered_to": "expiry_date"}))
+    new_days = F.greatest(F.lit(0), F.datediff("expiry_date", F.greatest("start_date", "_covered_to")))
+    won = F.coalesce(inferred_flag(), F.lit(False))
+    wins = F.count_if(won)
+    return h.groupBy("customer_id").agg(
+        F.sum(new_days).cast("long").alias("total_days_in_system"),
+        F.when(wins > 0, wins).cast("long").alias("winback_count"),
+        F.avg(F.when(won, F.datediff("start_date", "prev_expiry_date"))).alias("avg_days_to_winback"))
 
 
 COVERED_DAYS_SQL = with_clean("""

@@ -13,7 +13,7 @@ four distinct dated notions of a winback, kept apart here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import bands
@@ -147,6 +147,14 @@ def flag_labelled_winbacks(clean: DataFrame, customer_ids: list[int] | None = No
                     F.when(flag, F.datediff("start_date", "prev_expiry_date")).alias("days_to_winback"))
 
 
+def inferred_flag() -> Column:
+    """A row on a new subscription id right after a churned row, starting after
+    its expiry (three-valued), over the ``prev_`` columns of the version order."""
+    return ((F.col("subscription_id") != F.col("prev_subscription_id"))
+            & (F.col("prev_status") == "churned")
+            & (F.col("start_date") > F.col("prev_expiry_date")))
+
+
 def flag_inferred_winbacks(clean: DataFrame) -> DataFrame:
     """Flag rows on a new subscription id right after a churned row (by start
     date, version, row_seq) that start after its expiry; labels are not read."""
@@ -154,9 +162,7 @@ def flag_inferred_winbacks(clean: DataFrame) -> DataFrame:
                              "start_date", "expiry_date", "external_id", "product"),
                 ["customer_id"], ORDERS["version"],
                 HistorySpec(previous=["subscription_id", "status", "expiry_date"]))
-    flag = ((F.col("subscription_id") != F.col("prev_subscription_id"))
-            & (F.col("prev_status") == "churned")
-            & (F.col("start_date") > F.col("prev_expiry_date")))
+    flag = inferred_flag()
     return h.select("row_seq", "customer_id", F.col("prev_subscription_id").alias("prev_sub_id"),
                     "prev_status", F.col("prev_expiry_date").alias("prev_expiry"),
                     flag.alias("winback_flag"),

@@ -103,3 +103,22 @@ def test_product_breadth_overlapping_equals_day_by_day_count(spark, rows):
     for v in peak.values():
         exp[v] = exp.get(v, 0) + 1
     assert got == exp
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 1, 2]), st.integers(0, 6), st.integers(-3, 20),
+                          st.integers(1, 3), st.integers(1, 3), st.sampled_from(["active", "churned"])),
+                min_size=1, max_size=40))
+def test_customer_summary_equals_separate_passes(spark, rows):
+    # Made-up terms crowded on a few start days, so ties on the start date are common.
+    data = [(i, c, sub, v, s, BASE + dt.timedelta(days=d), BASE + dt.timedelta(days=d + e))
+            for i, (c, d, e, sub, v, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "row_seq long, customer_id long, subscription_id long, version int, "
+                                     "status string, start_date date, expiry_date date")
+    got = sorted(tuple(r) for r in coverage.customer_summary(df).collect())
+    wins = winback.inferred_winbacks(df.withColumn("external_id", F.lit(None).cast("long"))
+                                     .withColumn("product", F.lit("base")))
+    per = wins.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.avg("days_to_winback").alias("a"))
+    exp = sorted(tuple(r) for r in coverage.covered_days(df).join(per, "customer_id", "left").select(
+        "customer_id", "total_days_in_system", "n", "a").collect())
+    assert got == exp
