@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions import month_index
+from churnlens.functions import month_index, safe_ratio
 from churnlens.operators.history import HistorySpec, history
 from churnlens.operators.lifecycle import ORDERS
 from churnlens.operators.winback import _INFERRED_CTE, inferred_flag
@@ -129,6 +129,29 @@ def monthly_active_customers(clean: DataFrame) -> DataFrame:
         _month_start(F.col("m")).alias("month"), "active_customers", "active_subscriptions")
 
 
+def monthly_churn_rate(clean: DataFrame) -> DataFrame:
+    """Per month: customers with an active row in force on its first day, those
+    still in force on the next month's first day, the rest (churned) and their
+    share. Each customer-month is emitted as "here this month" and as "here
+    next month" for the month before, then combined per (customer, month) in
+    one aggregation, without a window or a join. Months after the last loaded
+    term show churn of the terms contracted so far."""
+    months = _in_force_months(clean, []).select("customer_id", "m")
+    both = months.select("customer_id", F.explode(F.array(
+        F.struct(F.col("m").alias("m"), F.lit(True).alias("here"), F.lit(False).alias("next")),
+        F.struct((F.col("m") - 1).alias("m"), F.lit(False).alias("here"), F.lit(True).alias("next")),
+    )).alias("_e")).select("customer_id", "_e.*")
+    per = both.groupBy("customer_id", "m").agg(F.max("here").alias("here"), F.max("next").alias("next"))
+    counts = per.where(F.col("here")).groupBy("m").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if(F.col("next")).alias("retained_customers"))
+    return counts.select(
+        _month_start(F.col("m")).alias("month"), "active_customers", "retained_customers",
+        (F.col("active_customers") - F.col("retained_customers")).alias("churned_customers"),
+        safe_ratio(F.col("active_customers") - F.col("retained_customers"), "active_customers")
+        .alias("churn_rate"))
+
+
 def mrr_by_month(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Subscriptions in force on each month's first day, per product, times the
     product's list price. The catalog is a fixed-size table, which Spark's size
@@ -297,6 +320,17 @@ SELECT month, CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
 FROM months GROUP BY month
 """, _MONTHS_CTE)
 
+# Each customer-month joined to the same customer's next month.
+MONTHLY_CHURN_RATE_SQL = with_clean("""
+SELECT a.month, CAST(count(*) AS BIGINT) AS active_customers,
+       CAST(count(b.customer_id) AS BIGINT) AS retained_customers,
+       CAST(count(*) - count(b.customer_id) AS BIGINT) AS churned_customers,
+       CAST(count(*) - count(b.customer_id) AS DOUBLE) / count(*) AS churn_rate
+FROM cm a LEFT JOIN cm b
+  ON b.customer_id = a.customer_id AND b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE)
+GROUP BY a.month
+""", _MONTHS_CTE, "cm AS (SELECT DISTINCT customer_id, month FROM months)")
+
 MRR_BY_MONTH_SQL = with_clean("""
 SELECT m.month, m.product, m.active_subscriptions,
        m.active_subscriptions * p.monthly_price AS mrr

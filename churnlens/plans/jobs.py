@@ -221,6 +221,12 @@ def monthly_active_customers(spark, tables_dir):
     return coverage.monthly_active_customers(valid(spark, tables_dir))
 
 
+def monthly_churn_rate(spark, tables_dir):
+    """Month-over-month customer churn among customers in force on the first
+    day; delivery copies do not change which terms are in force."""
+    return coverage.monthly_churn_rate(valid(spark, tables_dir))
+
+
 def monthly_movements(spark, tables_dir):
     return coverage.monthly_movements(valid(spark, tables_dir))
 

@@ -53,6 +53,7 @@ def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
         "coverage_spells": lambda t: coverage.coverage_spells(t["ledger"]),
         "monthly_active_customers": lambda t: coverage.monthly_active_customers(t["ledger"]),
         "monthly_movements": lambda t: coverage.monthly_movements(t["ledger"]),
+        "monthly_churn_rate": lambda t: coverage.monthly_churn_rate(t["ledger"]),
         "mrr_by_month": lambda t: coverage.mrr_by_month(t["ledger"], t["catalog"]),
         "mrr_movements": lambda t: coverage.mrr_movements(t["ledger"], t["catalog"]),
         "winback_latency": lambda t: winback.winback_latency(t["ledger"]).select(*winback.LATENCY_COLUMNS),

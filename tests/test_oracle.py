@@ -48,6 +48,7 @@ CASES = {
     "coverage_spells": (jobs.coverage_spells, coverage.COVERAGE_SPELLS_SQL),
     "product_breadth_overlapping": (jobs.product_breadth_overlapping, coverage.PRODUCT_BREADTH_OVERLAPPING_SQL),
     "mrr_movements": (jobs.mrr_movements, coverage.MRR_MOVEMENTS_SQL),
+    "monthly_churn_rate": (jobs.monthly_churn_rate, coverage.MONTHLY_CHURN_RATE_SQL),
     "monthly_active_customers": (jobs.monthly_active_customers, coverage.MONTHLY_ACTIVE_CUSTOMERS_SQL),
     "monthly_movements": (jobs.monthly_movements, coverage.MONTHLY_MOVEMENTS_SQL),
     "mrr_by_month": (jobs.mrr_by_month, coverage.MRR_BY_MONTH_SQL),
