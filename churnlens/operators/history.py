@@ -17,10 +17,12 @@ The results equal the single-window form exactly.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass
@@ -47,18 +49,48 @@ def _c(x: str | Column) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _filler(dtype: T.DataType) -> Column:
+    """A non-NULL stand-in of ``dtype`` for a NULL key value; a separate flag
+    tells it apart from a real value equal to it."""
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.DateType):
+        return F.lit(dt.date(1970, 1, 1))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(dt.datetime(1970, 1, 1)).cast(dtype)
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    raise TypeError(f"ordered history cannot key on {dtype.simpleString()} columns")
+
+
 def history(df: DataFrame, keys: list[str], order: list[str], spec: HistorySpec) -> DataFrame:
     """Add the columns of ``spec`` along ``order`` within each group of ``keys``.
 
     NULLs in order columns sort last. The last order column must be unique
-    within a group of keys."""
+    within a group of keys.
+
+    Each key and slice column is carried as a pair (is NULL, value with NULL
+    filled in), so NULLs group together and the join back to the rows is a
+    plain equi-join on the very columns the rows' window is partitioned by:
+    the rows are shuffled once, and only the per-slice summary moves again."""
     slices, tiebreak = order[:-1], order[-1]
     part = keys + slices
-    w_in = Window.partitionBy(*part).orderBy(F.col(tiebreak).asc_nulls_last())
+    types = {f.name: f.dataType for f in df.schema.fields}
+    x = df
+    pairs = []
+    for j, p in enumerate(part):
+        x = (x.withColumn(f"_h_n{j}", F.col(p).isNull())
+             .withColumn(f"_h_v{j}", F.coalesce(F.col(p), _filler(types[p]))))
+        pairs.append((f"_h_n{j}", f"_h_v{j}"))
+    surrogate = [c for pair in pairs for c in pair]
+    key_cols = [c for pair in pairs[:len(keys)] for c in pair]
+    w_in = Window.partitionBy(*surrogate).orderBy(F.col(tiebreak).asc_nulls_last())
     w_in_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
     w_in_through = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    x = df.withColumn("_h_rn", F.row_number().over(w_in))
+    x = x.withColumn("_h_rn", F.row_number().over(w_in))
     if spec.previous:
         packed = F.struct(*[F.col(c).alias(c) for c in spec.previous])
         x = x.withColumn("_h_pack", packed).withColumn("_h_prev_in", F.lag("_h_pack").over(w_in))
@@ -83,14 +115,15 @@ def history(df: DataFrame, keys: list[str], order: list[str], spec: HistorySpec)
         return _finish(out, df.columns, spec)
 
     # Level 2: one summary row per slice, then carry across the slices of a group.
+    # A flag-then-value order is the slice order with NULLs last.
     aggs = [F.count(F.lit(1)).alias("_h_n")]
     if spec.previous:
         aggs.append(F.max_by("_h_pack", F.col(tiebreak)).alias("_h_last"))
     aggs += [F.max(f"_h_mbv{i}").alias(f"_h_smb{i}") for i in range(len(spec.max_before))]
     aggs += [F.max(f"_h_mtv{i}").alias(f"_h_smt{i}") for i in range(len(spec.max_through))]
-    summary = x.groupBy(*part).agg(*aggs)
+    summary = x.groupBy(*surrogate).agg(*aggs)
 
-    w_s = Window.partitionBy(*keys).orderBy(*[F.col(s).asc_nulls_last() for s in slices])
+    w_s = Window.partitionBy(*key_cols).orderBy(*[F.col(c) for pair in pairs[len(keys):] for c in pair])
     w_s_before = w_s.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.coalesce(F.sum("_h_n").over(w_s_before), F.lit(0)).alias("_h_cn")]
     if spec.previous:
@@ -99,10 +132,9 @@ def history(df: DataFrame, keys: list[str], order: list[str], spec: HistorySpec)
                    for i in range(len(spec.max_before))]
     carry_cols += [F.max(f"_h_smt{i}").over(w_s_before).alias(f"_h_cmt{i}")
                    for i in range(len(spec.max_through))]
-    carry = summary.select(*[F.col(p).alias(f"_h_k{j}") for j, p in enumerate(part)], *carry_cols)
+    carry = summary.select(*surrogate, *carry_cols)
 
-    cond = [x[p].eqNullSafe(carry[f"_h_k{j}"]) for j, p in enumerate(part)]
-    out = x.join(carry, on=cond, how="left")
+    out = x.join(carry, on=surrogate, how="left")
     if spec.previous:
         out = out.withColumn("_h_prev", F.when(F.col("_h_rn") == 1, F.col("_h_cprev"))
                              .otherwise(F.col("_h_prev_in")))

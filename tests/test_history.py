@@ -122,3 +122,23 @@ def test_customer_summary_equals_separate_passes(spark, rows):
     exp = sorted(tuple(r) for r in coverage.covered_days(df).join(per, "customer_id", "left").select(
         "customer_id", "total_days_in_system", "n", "a").collect())
     assert got == exp
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 2, None]), st.sampled_from([0, 1, 2, 5, None]),
+                          st.sampled_from([1, 2, None]), st.integers(-5, 30)),
+                min_size=1, max_size=40))
+def test_history_with_null_keys_and_slices_equals_single_window(spark, rows):
+    # Made-up rows whose key, start day and version can be NULL: NULL keys form
+    # one group, NULL slices sort last.
+    data = [(i, c, None if d is None else BASE + dt.timedelta(days=d), v, BASE + dt.timedelta(days=e))
+            for i, (c, d, v, e) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, c long, sd date, v int, ed date")
+    spec = HistorySpec(previous=["ed"], max_before={"mb": "ed"}, position="pos")
+    got = history(df, ["c"], ["sd", "v", "seq"], spec)
+    w = Window.partitionBy("c").orderBy(F.col("sd").asc_nulls_last(), F.col("v").asc_nulls_last(), "seq")
+    exp = (df.withColumn("prev_ed", F.lag("ed").over(w))
+           .withColumn("mb", F.max("ed").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+           .withColumn("pos", F.row_number().over(w)))
+    cols = ["seq", "prev_ed", "mb", "pos"]
+    assert sorted(got.select(cols).collect()) == sorted(exp.select(cols).collect())

@@ -35,8 +35,19 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 def test_ordered_history_shuffles_by_customer_and_day(spark, sf001):
     import re
-    plan = _plan(jobs.product_changes(spark, sf001))
-    assert re.search(r"hashpartitioning\(customer_id#\d+L?, start_date#\d+", plan)
+    # Without broadcasts, as on a large ledger, the join back is a shuffle join.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.product_changes(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    # Rows are windowed by (customer, start day), carried as (is NULL, value) pairs.
+    assert re.search(r"hashpartitioning\(_h_n0#\d+, _h_v0#\d+L?, _h_n1#\d+, _h_v1#\d+, \d+\)", plan)
+    # The join back to the rows reuses that partitioning: nothing is shuffled by
+    # the expressions a NULL-safe join would add.
+    assert not re.search(r"hashpartitioning\(coalesce\(", plan)
 
 
 def test_duplicate_insensitive_jobs_skip_the_copy_shuffle(spark, sf001):
