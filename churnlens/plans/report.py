@@ -109,9 +109,13 @@ def retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     count, read back from storage."""
     root = output_root(spark, tables_dir)
     parallelism = max(1, int(spark.conf.get(PARALLELISM_CONF, "4")))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        ledger = pool.submit(jobs.ingest_ledger, spark, tables_dir)
+        sessions = pool.submit(jobs.ingest_viewing_sessions, spark, tables_dir)
+        wait([ledger, sessions])
     inputs = {
-        "ledger": jobs.ingest_ledger(spark, tables_dir),
-        "sessions": jobs.ingest_viewing_sessions(spark, tables_dir),
+        "ledger": ledger.result(),
+        "sessions": sessions.result(),
         "accounts": read_table(spark, tables_dir, "accounts"),
         "catalog": read_table(spark, tables_dir, "product_catalog"),
         "offers": read_table(spark, tables_dir, "offer_terms"),
