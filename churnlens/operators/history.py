@@ -74,82 +74,104 @@ def history(df: DataFrame, keys: list[str], order: list[str], spec: HistorySpec)
     Each key and slice column is carried as a pair (is NULL, value with NULL
     filled in), so NULLs group together and the join back to the rows is a
     plain equi-join on the very columns the rows' window is partitioned by:
-    the rows are shuffled once, and only the per-slice summary moves again."""
+    the rows are shuffled once, and only the per-slice summary moves again.
+    The original key and slice columns leave the rows before the shuffle and
+    are rebuilt from the pairs at the end, and named columns are used in place
+    rather than copied, so the shuffled rows are no wider than the input."""
     slices, tiebreak = order[:-1], order[-1]
     part = keys + slices
     types = {f.name: f.dataType for f in df.schema.fields}
     x = df
-    pairs = []
+    pairs = {}
     for j, p in enumerate(part):
         x = (x.withColumn(f"_h_n{j}", F.col(p).isNull())
              .withColumn(f"_h_v{j}", F.coalesce(F.col(p), _filler(types[p]))))
-        pairs.append((f"_h_n{j}", f"_h_v{j}"))
-    surrogate = [c for pair in pairs for c in pair]
-    key_cols = [c for pair in pairs[:len(keys)] for c in pair]
+        pairs[p] = (f"_h_n{j}", f"_h_v{j}")
+    surrogate = [c for p in part for c in pairs[p]]
+    key_cols = [c for p in keys for c in pairs[p]]
+
+    def value_of(c: str) -> Column:
+        if c not in pairs:
+            return F.col(c)
+        is_null, value = pairs[c]
+        return F.when(~F.col(is_null), F.col(value))
+
+    # A max over a named column reads it in place; an expression is computed
+    # while every input column is still there.
+    def measure(prefix: str, i: int, v: str | Column) -> Column:
+        nonlocal x
+        if isinstance(v, str):
+            return value_of(v)
+        x = x.withColumn(f"{prefix}{i}", v)
+        return F.col(f"{prefix}{i}")
+    mb = [measure("_h_mbv", i, v) for i, v in enumerate(spec.max_before.values())]
+    mt = [measure("_h_mtv", i, v) for i, v in enumerate(spec.max_through.values())]
+    x = x.drop(*part)
+
     w_in = Window.partitionBy(*surrogate).orderBy(F.col(tiebreak).asc_nulls_last())
     w_in_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
     w_in_through = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
     x = x.withColumn("_h_rn", F.row_number().over(w_in))
-    if spec.previous:
-        packed = F.struct(*[F.col(c).alias(c) for c in spec.previous])
-        x = x.withColumn("_h_pack", packed).withColumn("_h_prev_in", F.lag("_h_pack").over(w_in))
-    for i, (name, value) in enumerate(spec.max_before.items()):
-        x = x.withColumn(f"_h_mbv{i}", _c(value))
-        x = x.withColumn(f"_h_mb_in{i}", F.max(f"_h_mbv{i}").over(w_in_before))
-    for i, (name, value) in enumerate(spec.max_through.items()):
-        x = x.withColumn(f"_h_mtv{i}", _c(value))
-        x = x.withColumn(f"_h_mt_in{i}", F.max(f"_h_mtv{i}").over(w_in_through))
+    for k, c in enumerate(spec.previous):
+        x = x.withColumn(f"_h_p_in{k}", F.lag(value_of(c)).over(w_in))
+    for i, v in enumerate(mb):
+        x = x.withColumn(f"_h_mb_in{i}", F.max(v).over(w_in_before))
+    for i, v in enumerate(mt):
+        x = x.withColumn(f"_h_mt_in{i}", F.max(v).over(w_in_through))
 
     if not slices:
         # One level is enough: the tiebreak alone orders the group.
         out = x
-        if spec.previous:
-            out = out.withColumn("_h_prev", F.col("_h_prev_in"))
-        for i in range(len(spec.max_before)):
+        for k in range(len(spec.previous)):
+            out = out.withColumn(f"_h_p{k}", F.col(f"_h_p_in{k}"))
+        for i in range(len(mb)):
             out = out.withColumn(f"_h_mb{i}", F.col(f"_h_mb_in{i}"))
-        for i in range(len(spec.max_through)):
+        for i in range(len(mt)):
             out = out.withColumn(f"_h_mt{i}", F.col(f"_h_mt_in{i}"))
         if spec.position:
             out = out.withColumn("_h_pos", F.col("_h_rn"))
-        return _finish(out, df.columns, spec)
+        return _finish(out, df.columns, spec, pairs)
 
     # Level 2: one summary row per slice, then carry across the slices of a group.
-    # A flag-then-value order is the slice order with NULLs last.
+    # A flag-then-value order is the slice order with NULLs last. The tiebreak is
+    # unique, so the last row's previous-columns all come from one row.
     aggs = [F.count(F.lit(1)).alias("_h_n")]
-    if spec.previous:
-        aggs.append(F.max_by("_h_pack", F.col(tiebreak)).alias("_h_last"))
-    aggs += [F.max(f"_h_mbv{i}").alias(f"_h_smb{i}") for i in range(len(spec.max_before))]
-    aggs += [F.max(f"_h_mtv{i}").alias(f"_h_smt{i}") for i in range(len(spec.max_through))]
+    aggs += [F.max_by(value_of(c), F.col(tiebreak)).alias(f"_h_last{k}")
+             for k, c in enumerate(spec.previous)]
+    aggs += [F.max(v).alias(f"_h_smb{i}") for i, v in enumerate(mb)]
+    aggs += [F.max(v).alias(f"_h_smt{i}") for i, v in enumerate(mt)]
     summary = x.groupBy(*surrogate).agg(*aggs)
 
-    w_s = Window.partitionBy(*key_cols).orderBy(*[F.col(c) for pair in pairs[len(keys):] for c in pair])
+    w_s = Window.partitionBy(*key_cols).orderBy(*[F.col(c) for p in slices for c in pairs[p]])
     w_s_before = w_s.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.coalesce(F.sum("_h_n").over(w_s_before), F.lit(0)).alias("_h_cn")]
-    if spec.previous:
-        carry_cols.append(F.lag("_h_last").over(w_s).alias("_h_cprev"))
-    carry_cols += [F.max(f"_h_smb{i}").over(w_s_before).alias(f"_h_cmb{i}")
-                   for i in range(len(spec.max_before))]
-    carry_cols += [F.max(f"_h_smt{i}").over(w_s_before).alias(f"_h_cmt{i}")
-                   for i in range(len(spec.max_through))]
+    carry_cols += [F.lag(f"_h_last{k}").over(w_s).alias(f"_h_cp{k}") for k in range(len(spec.previous))]
+    carry_cols += [F.max(f"_h_smb{i}").over(w_s_before).alias(f"_h_cmb{i}") for i in range(len(mb))]
+    carry_cols += [F.max(f"_h_smt{i}").over(w_s_before).alias(f"_h_cmt{i}") for i in range(len(mt))]
     carry = summary.select(*surrogate, *carry_cols)
 
     out = x.join(carry, on=surrogate, how="left")
-    if spec.previous:
-        out = out.withColumn("_h_prev", F.when(F.col("_h_rn") == 1, F.col("_h_cprev"))
-                             .otherwise(F.col("_h_prev_in")))
-    for i in range(len(spec.max_before)):
+    first = F.col("_h_rn") == 1
+    for k in range(len(spec.previous)):
+        out = out.withColumn(f"_h_p{k}", F.when(first, F.col(f"_h_cp{k}")).otherwise(F.col(f"_h_p_in{k}")))
+    for i in range(len(mb)):
         out = out.withColumn(f"_h_mb{i}", F.greatest(f"_h_mb_in{i}", f"_h_cmb{i}"))
-    for i in range(len(spec.max_through)):
+    for i in range(len(mt)):
         out = out.withColumn(f"_h_mt{i}", F.greatest(f"_h_mt_in{i}", f"_h_cmt{i}"))
     if spec.position:
         out = out.withColumn("_h_pos", (F.col("_h_rn") + F.col("_h_cn")).cast("int"))
-    return _finish(out, df.columns, spec)
-
-
-def _finish(out: DataFrame, base_cols: list[str], spec: HistorySpec) -> DataFrame:
-    cols = [F.col(c) for c in base_cols]
-    cols += [F.col("_h_prev")[c].alias(spec.prefix + c) for c in spec.previous]
+    return _finish(out, df.columns, spec, pairs)
+
+
+def _finish(out: DataFrame, base_cols: list[str], spec: HistorySpec,
+            pairs: dict[str, tuple[str, str]]) -> DataFrame:
+    def base(c):
+        if c not in pairs:
+            return F.col(c)
+        is_null, value = pairs[c]
+        return F.when(~F.col(is_null), F.col(value)).alias(c)
+    cols = [base(c) for c in base_cols]
+    cols += [F.col(f"_h_p{k}").alias(spec.prefix + c) for k, c in enumerate(spec.previous)]
     cols += [F.col(f"_h_mb{i}").alias(name) for i, name in enumerate(spec.max_before)]
     cols += [F.col(f"_h_mt{i}").alias(name) for i, name in enumerate(spec.max_through)]
     if spec.position:
