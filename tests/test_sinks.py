@@ -68,3 +68,18 @@ def test_report_writes_every_table_and_summaries_match_the_jobs(spark, sf001):
         stored = spark.read.parquet(f"{root}/{name}")
         assert stored.count() == written[name]
         assert rows(stored) == rows(getattr(jobs, name)(spark, sf001)), name
+
+
+def test_report_writes_finish_before_an_error_is_raised(spark):
+    import pytest
+    from churnlens.plans.report import _write_all
+    root = tempfile.mkdtemp(prefix="churnlens-report-")
+    inputs = {"n": spark.range(5)}
+
+    def broken(t):
+        raise ValueError("metric failed")
+    metrics = {"a": lambda t: t["n"], "bad": broken, "b": lambda t: t["n"].selectExpr("id * 2 AS id")}
+    with pytest.raises(ValueError, match="metric failed"):
+        _write_all(metrics, inputs, root, parallelism=2)
+    assert spark.read.parquet(f"{root}/report/a").count() == 5
+    assert spark.read.parquet(f"{root}/report/b").count() == 5
