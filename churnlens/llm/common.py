@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
+KEY = ["__key1", "__key2"]
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -24,6 +25,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with two 64-bit hashes of id and text, which name a row in joins.
+
+    Unlike ``doc_id`` they are never null, and tell apart rows that share an id but not a text."""
+    return docs.withColumns({KEY[0]: F.xxhash64("doc_id", "text"), KEY[1]: F.xxhash64(F.lit("text"), "text", "doc_id")})
+
+
 def held_out(doc_id: str | Column = "doc_id") -> Column:
     """Whether a document is kept from training: a fifth, by the CRC-32 of its id as text."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

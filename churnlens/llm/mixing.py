@@ -15,7 +15,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import WORD, stored
+from churnlens.llm.common import SPACE, stored
 
 BLOCK_BITS = 6
 UNIT = "struct<id:{id},h:bigint,size:bigint,rows:bigint,whole:bigint,part:double>"
@@ -23,7 +23,7 @@ UNIT = "struct<id:{id},h:bigint,size:bigint,rows:bigint,whole:bigint,part:double
 
 def word_count(text: str | Column) -> Column:
     """Words between ASCII white space; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.coalesce(F.size(F.array_remove(F.split(text, SPACE), "")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_copies: int = 3) -> DataFrame:
