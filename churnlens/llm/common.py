@@ -9,15 +9,20 @@ SPACE = r"[\x20\x09-\x0D]+"
 KEY = ["__key1", "__key2"]
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, ``spark.checkpoint.dir``, which all executors share. Only a
+    session without that setting gets a folder in its warehouse."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    return context.getCheckpointDir()
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and read from there, so that later
-    steps neither repeat its work nor depend on the executors that did it.
-
-    The folder is ``spark.checkpoint.dir``, which all executors share. Only a session without
-    that setting gets a folder in its warehouse."""
-    context = df.sparkSession.sparkContext
-    if not df.sparkSession.conf.get("spark.checkpoint.dir", None) and not context.getCheckpointDir():
-        context.setCheckpointDir(f"{df.sparkSession.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    """``df`` written to the checkpoint folder and read from there, so that later steps neither
+    repeat its work nor depend on the executors that did it."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from zlib import crc32
 
 import numpy as np
 
 DIMENSIONS = 1 << 20
+WORD = re.compile(rb"[a-z\x80-\xff]+")
 
 
 def hashed(values: np.ndarray, salt: int) -> np.ndarray:
@@ -16,8 +18,8 @@ def hashed(values: np.ndarray, salt: int) -> np.ndarray:
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
-    """A number for each word between ASCII white space, A-Z lower-cased."""
-    return np.array([crc32(word) for word in text.lower().split()] if text else [], np.uint64)
+    """A number for each run of letters (or other characters beyond ASCII), A-Z lower-cased."""
+    return np.array([crc32(word) for word in WORD.findall(text.lower())] if text else [], np.uint64)
 
 
 def word_features(text: bytes | None, skip: int = 1) -> np.ndarray:

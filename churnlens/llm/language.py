@@ -36,6 +36,12 @@ class LanguageFilters:
     masks: np.ndarray
     by_chance: np.ndarray
 
+    def table(self) -> np.ndarray:
+        """The languages' bits by slot."""
+        table = np.zeros(SLOTS, np.int64)
+        table[self.slots] = self.masks
+        return table
+
 
 def _letters(text: str | None) -> str:
     """Lower-case letters, with a space for each run of anything else."""
@@ -115,6 +121,16 @@ def identify(letters: str, table: np.ndarray, by_chance: np.ndarray) -> np.ndarr
     return np.clip((hits / n - by_chance) / (1 - by_chance), 0, 1)
 
 
+def _judge(texts: pa.Array, filters: LanguageFilters, table: np.ndarray) -> tuple[list[str], list[float]]:
+    names, scores = [], []
+    for text in texts:
+        letters = _letters(text.as_py())
+        shares = identify(letters, table, filters.by_chance) if letters and filters.languages else np.zeros(0)
+        names.append(filters.languages[int(shares.argmax())] if len(shares) else UNKNOWN)
+        scores.append(float(shares.max(initial=0.0)))
+    return names, scores
+
+
 def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, one row per row of ``docs``.
 
@@ -122,17 +138,23 @@ def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     contains, 0 to 1. Texts that are null or hold no letters are ``und`` with score 0, as is
     everything if no language was learnt; ties go to the first language by name."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(SLOTS, np.int64)
-        table[filters.slots] = filters.masks
+        table = filters.table()
         for batch in batches:
-            names, scores = [], []
-            for text in batch.column(1):
-                letters = _letters(text.as_py())
-                shares = identify(letters, table, filters.by_chance) if letters and filters.languages else np.zeros(0)
-                names.append(filters.languages[int(shares.argmax())] if len(shares) else UNKNOWN)
-                scores.append(float(shares.max(initial=0.0)))
+            names, scores = _judge(batch.column(1), filters, table)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              ["doc_id", "lang_pred", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+
+
+def drop_unidentified(docs: DataFrame, filters: LanguageFilters, least_score: float = 0.5) -> DataFrame:
+    """``docs`` without texts that have no letters or whose best language contains less than
+    ``least_score`` of their n-grams. Columns stay as they are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = filters.table()
+        for batch in batches:
+            names, scores = _judge(batch.column("text"), filters, table)
+            yield batch.filter(pa.array([n != UNKNOWN and s >= least_score for n, s in zip(names, scores)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -15,7 +15,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import SPACE, stored
+from churnlens.llm.common import KEY, SPACE, stored, with_key
 
 BLOCK_BITS = 6
 UNIT = "struct<id:{id},h:bigint,size:bigint,rows:bigint,whole:bigint,part:double>"
@@ -138,3 +138,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_copie
             .withColumn("copies", F.floor((total + F.col("row") - 1) / F.col("unit.rows")))
             .select(F.col("unit.id").alias("doc_id"), F.col("unit.size").alias("size"), "source_size", "target",
                     (F.col("copies") * F.col("unit.size")).alias("taken"), "copies", "source"))
+
+
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_copies: int = 3) -> DataFrame:
+    """The documents that the mix takes, with ``copies``, how often each counts.
+
+    Columns of ``docs`` stay as they are. Rows with equal id and text become one with their copies
+    together."""
+    keyed = with_key(docs)
+    mix = mix_sources(keyed.select(F.col(KEY[0]).alias("doc_id"), "source", "text"), weights, max_copies)
+    taken = mix.groupBy(F.col("doc_id").alias(KEY[0])).agg(F.sum("copies").alias("__copies")).where("__copies > 0")
+    return (keyed.dropDuplicates([KEY[0]]).join(taken, KEY[0])
+            .select(*[c for c in docs.columns if c != "copies"], F.col("__copies").alias("copies")))

@@ -23,10 +23,10 @@ from churnlens.llm.features import DIMENSIONS, word_features
 class FtrlProximal:
     """Online logistic regression over binary features (McMahan et al., 2013)."""
 
-    alpha: float = 0.1
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 1.0
-    l2: float = 1.0
+    l1: float = 10.0
+    l2: float = 0.0
     z: np.ndarray = field(default_factory=lambda: np.zeros(DIMENSIONS))
     n: np.ndarray = field(default_factory=lambda: np.zeros(DIMENSIONS))
     bias: float = 0.0
