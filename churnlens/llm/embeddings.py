@@ -128,7 +128,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, tile_rows: int = 4096)
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
     dealt = (members.join(stored(chunks), ["length", "tile"]).withColumn("chunk", chunk)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-             .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}))
+             .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+             .repartition("length", "tile", "low", "high"))  # else the chunks of a tile stay in one task
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         units = _units(rows["embedding"])

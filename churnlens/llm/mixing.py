@@ -88,7 +88,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_copie
     Documents meet others of their source and octave of size, so one very long document doesn't
     outweigh its block. Each octave leaves one unsettled document a source. These, a few dozen at
     most, are rounded from long to short, each so that the words taken so far stay nearest to the
-    target; the error left is about half of a short document."""
+    target. A source misses its target by half of its longest document at most, and by far less
+    where it has documents of all sizes."""
     sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")))
     targets = source_targets(sizes, weights, max_copies)
     unit = UNIT.format(id=docs.schema["doc_id"].dataType.simpleString())

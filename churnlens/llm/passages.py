@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -44,17 +45,22 @@ def sentences(text: bytes) -> tuple[list[int], list[list[bytes]]]:
     return starts, words
 
 
-def spans(words: list[list[bytes]]) -> list[tuple[int, int, int]]:
-    """Hash, first and last sentence of every run that has ``SENTENCES`` sentences and ``WORDS``
-    words and is the shortest such run from its first or to its last sentence."""
+def spans(words: list[list[bytes]]) -> np.ndarray:
+    """Hash, first and last sentence (as rows) of every run that has ``SENTENCES`` sentences and
+    ``WORDS`` words and is the shortest such run from its first or to its last sentence."""
     n = len(words)
-    total = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
+    total = np.zeros(n + 1, np.int64)
+    np.cumsum([len(w) for w in words], out=total[1:])
     at = np.arange(n)
     last = np.maximum(at + SENTENCES, np.searchsorted(total, total[:-1] + WORDS)) - 1
     first = np.minimum(at - SENTENCES + 1, np.searchsorted(total, total[1:] - WORDS, side="right") - 1)
-    runs = {*zip(at[last < n].tolist(), last[last < n].tolist()), *zip(first[first >= 0].tolist(), at[first >= 0].tolist())}
+    runs = np.unique(np.concatenate([(at * n + last)[last < n], (first * n + at)[first >= 0]]))
     lines = [b" ".join(w) for w in words]
-    return [(xxhash.xxh64_intdigest(b" ".join(lines[a:b + 1])) - (1 << 63), a, b) for a, b in sorted(runs)]
+    ends = list(accumulate(len(line) + 1 for line in lines))
+    starts, text = [0, *ends], b" ".join(lines)
+    a, b = np.divmod(runs, max(n, 1))
+    hashes = [xxhash.xxh64_intdigest(text[starts[i]:ends[j] - 1]) for i, j in zip(a.tolist(), b.tolist())]
+    return np.array([np.array(hashes, np.uint64).view(np.int64), a, b])
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -63,10 +69,9 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 found = [spans(sentences(text.as_py() or b"")[1]) for text in part.column(2)]
-                rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
-                flat = np.array([x for own in found for x in own], np.int64).reshape(-1, 3)
+                rows = np.repeat(np.arange(len(found)), [x.shape[1] for x in found])
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)),
-                                                  *map(pa.array, flat.T)], [*KEY, "span", "first", "last"])
+                                                  *map(pa.array, np.concatenate(found, axis=1))], [*KEY, "span", "first", "last"])
 
     return docs.select(*KEY, F.col("text").cast("binary").alias("text")).mapInArrow(
         run, f"{KEY[0]} long, {KEY[1]} long, span long, first long, last long")
@@ -83,7 +88,7 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     found = stored(_occurrences(docs).join(repeated, "span")
                    .join(docs.select("doc_id", *KEY).distinct(), KEY))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY, "first")
-    original = found.groupBy("span").agg(F.min(place).alias("original"))
+    original = stored(found.groupBy("span").agg(F.min(place).alias("original")))
     return (found.join(original, "span").where(place != F.col("original"))
             .groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs")))
 

@@ -79,6 +79,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
                     stack[-1][2][path] = verdict
                     continue
                 found.append(_longest(stack, path) or (None, otherwise))
+            if not found:  # a batch of rules alone
+                continue
             pages = batch[batch["kind"] == 1]
             yield pd.DataFrame({"page_id": pages["page_id"], "host": pages["host"], "path": pages["path"],
                                 "rule": [x[0] for x in found], "verdict": [x[1] for x in found]})
