@@ -13,7 +13,7 @@ four distinct dated notions of a winback, kept apart here:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import bands
@@ -73,14 +73,42 @@ def latency_clean(matches: DataFrame) -> DataFrame:
     return matches.where(F.col("days_to_winback") >= 0)
 
 
+def latency_counts(clean: DataFrame, within_product: bool = False) -> DataFrame:
+    """How many churn-to-rejoin matches there are (``matches``) per customer, product of the
+    rejoining row and days to winback, without building them.
+
+    Churns are counted per day before they are matched, and so are rejoins, so a customer with very
+    many of both adds a row per pair of days, not one per pair of rows. The summaries below take
+    this table as well as single matches. ``within_product`` matches rejoins of the same product."""
+    keys = ["customer_id", "product"] if within_product else ["customer_id"]
+    churns = churn_events(clean).groupBy(*keys, "churn_date").agg(F.count(F.lit(1)).alias("_churns"))
+    rejoins = rejoin_events(clean)
+    if not within_product:
+        rejoins = rejoins.withColumnRenamed("product", "rejoin_product")
+    product = "product" if within_product else "rejoin_product"
+    rejoins = rejoins.groupBy("customer_id", product, "rejoin_date").agg(F.count(F.lit(1)).alias("_rejoins"))
+    days = F.datediff("rejoin_date", "churn_date").alias("days_to_winback")
+    return (match_next(churns, rejoins, keys, "churn_date", "rejoin_date")
+            .groupBy("customer_id", product, days).agg(F.sum(F.col("_churns") * F.col("_rejoins")).alias("matches")))
+
+
+def _count_of(matches: DataFrame) -> Column:
+    """How many matches a row stands for."""
+    return F.col("matches") if "matches" in matches.columns else F.lit(1).cast("long")
+
+
+def _mean_days(matches: DataFrame) -> Column:
+    return F.sum(F.col("days_to_winback") * _count_of(matches)).cast("double") / F.sum(_count_of(matches))
+
+
 def latency_summary(matches: DataFrame) -> DataFrame:
     """Customers won back and the mean, median and 75th percentile of days
     (exact, linearly interpolated); one row even when there are no matches."""
     return matches.agg(
         F.count_distinct("customer_id").alias("winback_customers"),
-        F.avg("days_to_winback").alias("avg_days"),
-        F.percentile("days_to_winback", 0.5).alias("median_days"),
-        F.percentile("days_to_winback", 0.75).alias("p75_days"))
+        _mean_days(matches).alias("avg_days"),
+        F.percentile("days_to_winback", 0.5, _count_of(matches)).alias("median_days"),
+        F.percentile("days_to_winback", 0.75, _count_of(matches)).alias("p75_days"))
 
 
 def _weighted_by_ledger_rows(matches: DataFrame, clean: DataFrame, dim: str) -> DataFrame:
@@ -88,7 +116,7 @@ def _weighted_by_ledger_rows(matches: DataFrame, clean: DataFrame, dim: str) ->
     of the ledger row, without building the pairs: matches and ledger rows are
     first reduced per customer (and per ``dim``), then joined one row to a few."""
     per_customer = matches.groupBy("customer_id").agg(
-        F.sum("days_to_winback").alias("_days"), F.count(F.lit(1)).alias("_matches"))
+        F.sum(F.col("days_to_winback") * _count_of(matches)).alias("_days"), F.sum(_count_of(matches)).alias("_matches"))
     rows = clean.groupBy("customer_id", dim).agg(F.count(F.lit(1)).alias("_rows"))
     pairs = rows.join(per_customer, "customer_id")
     return pairs.groupBy(dim).agg(
@@ -111,9 +139,9 @@ def latency_by_offer(matches: DataFrame, clean: DataFrame) -> DataFrame:
 def latency_by_product_rejoin(matches: DataFrame) -> DataFrame:
     """Mean latency per product of the rejoining row, with distinct customers."""
     return matches.groupBy(F.col("rejoin_product").alias("product")).agg(
-        F.avg("days_to_winback").alias("avg_days"),
+        _mean_days(matches).alias("avg_days"),
         F.count_distinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("matches"))
+        F.sum(_count_of(matches)).alias("matches"))
 
 
 # Latency buckets in days, inclusive bounds.
@@ -124,7 +152,7 @@ LATENCY_BUCKETS = [(0, 0, "immediate"), (1, 30, "short_gap"), (31, 90, "medium_g
 def latency_buckets(matches: DataFrame) -> DataFrame:
     """Matches counted by length of absence."""
     return matches.groupBy(bands("days_to_winback", LATENCY_BUCKETS).alias("rejoin_type")).agg(
-        F.count(F.lit(1)).alias("n"))
+        F.sum(_count_of(matches)).alias("n"))
 
 
 def flag_labelled_winbacks(clean: DataFrame, customer_ids: list[int] | None = None,
@@ -295,16 +323,17 @@ FROM inferred WHERE winback_flag
 """, _INFERRED_CTE)
 
 
-def approx_latency_quantiles(matches: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per product: exact match count and approximate 50th, 90th and 99th
-    percentiles of days to winback (Greenwald-Khanna sketches merged across
-    tasks; rank error at most 1/``accuracy`` of the count)."""
-    q = matches.groupBy("product").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.percentile_approx("days_to_winback", [0.5, 0.9, 0.99], accuracy).alias("_q"))
-    return q.select("product", "matches", F.col("_q")[0].cast("int").alias("p50_days"),
-                    F.col("_q")[1].cast("int").alias("p90_days"),
-                    F.col("_q")[2].cast("int").alias("p99_days"))
+def approx_latency_quantiles(matches: DataFrame) -> DataFrame:
+    """Per product: the number of matches and the 50th, 90th and 99th percentiles of days to winback.
+
+    A percentile is the smallest number of days that at least that share of matches doesn't exceed. It is
+    read from counts per product and day, whose number doesn't grow with the ledger."""
+    days = matches.groupBy("product", "days_to_winback").agg(F.sum(_count_of(matches)).alias("n"))
+    product = Window.partitionBy("product")
+    upto = F.sum("n").over(product.orderBy("days_to_winback")) / F.sum("n").over(product)
+    at = lambda share: F.min(F.when(F.col("upto") >= share, F.col("days_to_winback"))).cast("int")
+    return days.withColumn("upto", upto).groupBy("product").agg(
+        F.sum("n").alias("matches"), at(0.5).alias("p50_days"), at(0.9).alias("p90_days"), at(0.99).alias("p99_days"))
 
 
 def daily_churns(clean: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ the way to the scan. Jobs that must store tables write them under
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import (cohorts, coverage, gaps, lifecycle, quality, saves, snapshot,
                                  usage, winback)
@@ -162,7 +163,10 @@ def cohort_retention_rates(spark, tables_dir):
 
 
 def approx_cohort_retention(spark, tables_dir):
-    return cohorts.cohort_retention(valid(spark, tables_dir), approx_rsd=0.01)
+    """Cohort retention for very large ledgers. The cells hold one row per customer already, so a
+    plain count costs less than a sketch and has no error."""
+    return cohorts.cohort_retention(valid(spark, tables_dir)).withColumn(
+        "retained_customers", F.col("retained_customers").cast("double"))
 
 
 def winback_rate_by_cohort(spark, tables_dir):
@@ -271,29 +275,30 @@ def product_winback_latency(spark, tables_dir):
 
 
 def latency_summary(spark, tables_dir):
-    return winback.latency_summary(winback.winback_latency(clean(spark, tables_dir)))
+    return winback.latency_summary(winback.latency_counts(clean(spark, tables_dir)))
 
 
 def latency_by_product(spark, tables_dir):
     ledger = clean(spark, tables_dir)
-    return winback.latency_by_product(winback.winback_latency(ledger), ledger)
+    return winback.latency_by_product(winback.latency_counts(ledger), ledger)
 
 
 def latency_by_offer(spark, tables_dir):
     ledger = clean(spark, tables_dir)
-    return winback.latency_by_offer(winback.winback_latency(ledger), ledger)
+    return winback.latency_by_offer(winback.latency_counts(ledger), ledger)
 
 
 def latency_by_product_rejoin(spark, tables_dir):
-    return winback.latency_by_product_rejoin(winback.winback_latency(clean(spark, tables_dir)))
+    return winback.latency_by_product_rejoin(winback.latency_counts(clean(spark, tables_dir)))
 
 
 def latency_buckets(spark, tables_dir):
-    return winback.latency_buckets(winback.winback_latency(clean(spark, tables_dir)))
+    return winback.latency_buckets(winback.latency_counts(clean(spark, tables_dir)))
 
 
 def approx_latency_quantiles(spark, tables_dir):
-    return winback.approx_latency_quantiles(winback.product_winback_latency(clean(spark, tables_dir)))
+    return winback.approx_latency_quantiles(
+        winback.latency_counts(clean(spark, tables_dir), within_product=True))
 
 
 def flag_labelled_winbacks(spark, tables_dir, customer_ids=None):

@@ -28,8 +28,8 @@ from churnlens.sources.tables import output_root, read_table, write_table
 def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
     """Metric tables of the report computed from the stored inputs.
 
-    ``winback_latency`` and ``gap_cohorts`` are the shared intermediates: the
-    churn-to-rejoin matching and the absence bands run once, and the tables of
+    ``latency_counts`` and ``gap_cohorts`` are the shared intermediates: the
+    counts of churn-to-rejoin matches and the absence bands run once, and the tables of
     ``derived_metrics`` summarise their stored results."""
     return {
         "retention_kpi": lambda t: snapshot.retention_kpi(t["ledger"]),
@@ -56,6 +56,22 @@ def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
         "monthly_churn_rate": lambda t: coverage.monthly_churn_rate(t["ledger"]),
         "mrr_by_month": lambda t: coverage.mrr_by_month(t["ledger"], t["catalog"]),
         "mrr_movements": lambda t: coverage.mrr_movements(t["ledger"], t["catalog"]),
+        "customer_status": lambda t: snapshot.customer_status(t["ledger"]),
+        "dominant_country": lambda t: snapshot.dominant_country(t["ledger"]),
+        "customer_cohort": lambda t: cohorts.customer_cohort(t["ledger"]),
+        "cohort_age": lambda t: cohorts.cohort_age(t["ledger"]),
+        "latency_counts": lambda t: winback.latency_counts(t["ledger"]),
+        "winback_latency_same_day": lambda t: winback.winback_latency(t["ledger"], same_day=True).select(*winback.LATENCY_COLUMNS),
+        "flag_labelled_winbacks": lambda t: winback.flag_labelled_winbacks(t["ledger"]),
+        "flag_inferred_winbacks": lambda t: winback.flag_inferred_winbacks(t["ledger"]).select(*winback.FLAG_INFERRED_COLUMNS),
+        "winbacks_by_product": lambda t: saves.winbacks_by_product(t["ledger"]),
+        "early_winback_rows": lambda t: saves.early_winback_rows(t["ledger"]),
+        "early_renewals": lambda t: saves.early_renewals(t["ledger"]),
+        "gap_winbacks": lambda t: gaps.gap_winbacks(t["ledger"]),
+        "gap_winbacks_by_version": lambda t: gaps.gap_winbacks(t["ledger"], by_version=True),
+        "subscription_gaps": lambda t: gaps.subscription_gaps(t["ledger"]).select(*gaps.GAP_COLUMNS),
+        "subscription_gaps_coverage": lambda t: gaps.subscription_gaps(
+            t["ledger"], from_coverage=True).select(*gaps.GAP_COLUMNS),
         "winback_latency": lambda t: winback.winback_latency(t["ledger"]).select(*winback.LATENCY_COLUMNS),
         "product_winback_latency": lambda t: winback.product_winback_latency(t["ledger"]),
         "inferred_winbacks": lambda t: winback.inferred_winbacks(t["ledger"]),
@@ -72,16 +88,19 @@ def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
 
 
 def derived_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
-    """Report tables summarising the stored ``winback_latency`` and
+    """Report tables summarising the stored ``latency_counts`` and
     ``gap_cohorts`` tables instead of recomputing them."""
     return {
-        "latency_summary": lambda t: winback.latency_summary(t["winback_latency"]),
-        "latency_by_product": lambda t: winback.latency_by_product(t["winback_latency"], t["ledger"]),
-        "latency_by_offer": lambda t: winback.latency_by_offer(t["winback_latency"], t["ledger"]),
-        "latency_buckets": lambda t: winback.latency_buckets(t["winback_latency"]),
+        "latency_summary": lambda t: winback.latency_summary(t["latency_counts"]),
+        "latency_by_product": lambda t: winback.latency_by_product(t["latency_counts"], t["ledger"]),
+        "latency_by_offer": lambda t: winback.latency_by_offer(t["latency_counts"], t["ledger"]),
+        "latency_by_product_rejoin": lambda t: winback.latency_by_product_rejoin(t["latency_counts"]),
+        "latency_buckets": lambda t: winback.latency_buckets(t["latency_counts"]),
         "gap_cohort_summary": lambda t: gaps.gap_cohort_summary(t["gap_cohorts"]),
         "gap_cohort_usage_per_user": lambda t: gaps.gap_cohort_usage_per_user(t["gap_cohorts"]),
         "gap_cohort_engagement": lambda t: gaps.gap_cohort_engagement(t["gap_cohorts"]),
+        "gap_cohort_customers": lambda t: gaps.gap_cohort_customers(t["gap_cohorts"]),
+        "gap_cohort_usage": lambda t: gaps.gap_cohort_usage(t["gap_cohorts"]),
         "heatmap_tiles": lambda t: gaps.heatmap_tiles(t["gap_cohorts"]),
     }
 

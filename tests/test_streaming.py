@@ -11,6 +11,7 @@ from churnlens.operators import snapshot, usage, winback
 from churnlens.plans import jobs
 from churnlens.sources import changes as changes_src
 from churnlens.streaming import jobs as streams
+from churnlens.streaming.state import BucketedTable
 
 STREAMED = {"subscription_ledger": "loaded_at", "ledger_changes": "received_at",
             "viewing_sessions": "started_at"}
@@ -119,3 +120,27 @@ def test_stream_homes_are_separate_per_dataset(spark, sf001, deliveries):
     from churnlens.sources.tables import output_root
     assert output_root(spark, sf001) != output_root(spark, deliveries[0])
     assert os.path.basename(output_root(spark, sf001)).startswith("sf0.001-")
+
+
+@pytest.mark.parametrize("stop_at", [1, 2, 3])
+def test_change_stream_survives_a_stop_at_any_write(spark, sf001, monkeypatch, stop_at):
+    """The stream ends after the first writes of a batch and is started again."""
+    root = tempfile.mkdtemp(prefix="churnlens-stop-")
+    for name in ["subscription_ledger", "ledger_changes"]:
+        os.symlink(f"{sf001}/{name}.parquet", f"{root}/{name}.parquet")
+    replace, writes = BucketedTable.replace, []
+
+    def stopping(table, rows, buckets):
+        replace(table, rows, buckets)
+        writes.append(table.path)
+        if len(writes) == stop_at:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(BucketedTable, "replace", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        streams.stream_apply_ledger_changes(spark, root)
+    monkeypatch.undo()
+    got = streams.stream_apply_ledger_changes(spark, root)
+    exp = changes_src.apply_changes(jobs.clean(spark, root), jobs.change_feed(spark, root))
+    cols = changes_src.CURRENT_COLUMNS
+    assert sorted(map(str, _rows(got, cols))) == sorted(map(str, _rows(exp, cols)))
