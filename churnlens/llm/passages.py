@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.common import KEY, stored, with_key
 
-END = re.compile(rb"[.!?]+(?=[\x20\x09-\x0D])|\n+")
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+MARKS = re.compile(rb"[.!?\n]+")
+SPACES = b" \t\n\v\f\r"
 LONGEST = 25
 SENTENCES, WORDS = 3, 20
 
@@ -30,17 +30,13 @@ def sentences(text: bytes) -> tuple[list[int], list[list[bytes]]]:
     Sentences end after ``.``, ``!`` or ``?`` before white space, and at line breaks. One of more than
     ``LONGEST`` words counts as several, cut at equal distances from its start."""
     starts, words, at = [], [], 0
-    for end in [*(m.end() for m in END.finditer(text)), len(text)]:
-        found = text[at:end].split()
-        if len(found) <= LONGEST:
-            if found:
-                starts.append(at)
-                words.append(found)
-        else:
-            places = [at + m.start() for m in WORD.finditer(text[at:end])]
-            for i in range(0, len(found), LONGEST):
-                starts.append(places[i] if i else at)
-                words.append(found[i:i + LONGEST])
+    marks = [m.end() for m in MARKS.finditer(text)]
+    for end in [*(end for end in marks if text[end - 1] == 10 or text[end:end + 1] in SPACES), len(text)]:
+        rest = text[at:end]
+        while found := rest.split(None, LONGEST):
+            starts.append(end - len(rest))
+            words.append(found)
+            rest = found.pop() if len(found) > LONGEST else b""
         at = end
     return starts, words
 
