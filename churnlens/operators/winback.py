@@ -29,6 +29,13 @@ def churn_events(clean: DataFrame) -> DataFrame:
         "product", F.col("expiry_date").alias("churn_date"))
 
 
+def latency_by_offer_rejoin(clean: DataFrame) -> DataFrame:
+    """Mean latency per offer period of the rejoining row, with distinct customers: which offers bring
+    customers back soonest."""
+    matches = latency_counts(clean.withColumn("product", F.col("offer_period")))
+    return latency_by_product_rejoin(matches).withColumnRenamed("product", "offer_period")
+
+
 def rejoin_events(clean: DataFrame) -> DataFrame:
     """Every winback-type row, whatever its status, dated at its start."""
     return clean.where(F.col("sub_type") == "winback").select(
@@ -285,6 +292,13 @@ FROM matches m JOIN clean l ON l.row_seq = m.rejoin_row_seq
 GROUP BY l.product
 """, _MATCH_CTE, _STRICT)
 
+LATENCY_BY_OFFER_REJOIN_SQL = with_clean("""
+SELECT l.offer_period, avg(m.days_to_winback) AS avg_days,
+       CAST(count(DISTINCT m.customer_id) AS BIGINT) AS customers, CAST(count(*) AS BIGINT) AS matches
+FROM matches m JOIN clean l ON l.row_seq = m.rejoin_row_seq
+GROUP BY l.offer_period
+""", _MATCH_CTE, _STRICT)
+
 LATENCY_BUCKETS_SQL = with_clean("""
 SELECT CASE WHEN days_to_winback = 0 THEN 'immediate' WHEN days_to_winback <= 30 THEN 'short_gap'
             WHEN days_to_winback <= 90 THEN 'medium_gap' ELSE 'long_gap' END AS rejoin_type,

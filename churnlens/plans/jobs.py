@@ -292,6 +292,10 @@ def latency_by_product_rejoin(spark, tables_dir):
     return winback.latency_by_product_rejoin(winback.latency_counts(clean(spark, tables_dir)))
 
 
+def latency_by_offer_rejoin(spark, tables_dir):
+    return winback.latency_by_offer_rejoin(clean(spark, tables_dir))
+
+
 def latency_buckets(spark, tables_dir):
     return winback.latency_buckets(winback.latency_counts(clean(spark, tables_dir)))
 

@@ -70,6 +70,7 @@ CASES = {
     "winbacks_by_product": (jobs.winbacks_by_product, saves.WINBACKS_BY_PRODUCT_SQL),
     "early_renewals": (jobs.early_renewals, saves.EARLY_RENEWALS_SQL),
     "early_renewals_previous": (jobs.early_renewals_previous, saves.EARLY_RENEWALS_PREVIOUS_SQL),
+    "latency_by_offer_rejoin": (jobs.latency_by_offer_rejoin, winback.LATENCY_BY_OFFER_REJOIN_SQL),
     "product_save_rate": (jobs.product_save_rate, saves.PRODUCT_SAVE_RATE_SQL),
     "subscription_gaps": (jobs.subscription_gaps, gaps.SUBSCRIPTION_GAPS_SQL),
     "subscription_gaps_coverage": (jobs.subscription_gaps_coverage, gaps.SUBSCRIPTION_GAPS_COVERAGE_SQL),

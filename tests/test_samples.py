@@ -156,8 +156,8 @@ def test_early_renewals_and_save_rate(a, b):
     assert saves.early_renewals(a).first().early_renewals == 4
     assert saves.early_renewals(b).first().early_renewals == 8
     sa = rows(saves.product_save_rate(a), "product", "early_renewals", "churns", "save_rate")
-    # sport has neither a churned nor a winback row in sample A, so it has no row.
-    assert sa == [("base", 1, 2, 0.5), ("uhd", 3, 1, 3.0)]
+    # sport has neither a churned nor a winback row in sample A, so its rate is undefined.
+    assert sa == [("base", 1, 2, 0.5), ("sport", 0, 0, None), ("uhd", 3, 1, 3.0)]
     sb = rows(saves.product_save_rate(b), "product", "early_renewals", "churns")
     assert sb == [("base", 2, 3), ("sport", 2, 2), ("uhd", 4, 2)]
 
