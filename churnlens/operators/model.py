@@ -1,11 +1,10 @@
 """Churn risk: a logistic regression over past subscription terms.
 
-Each subscription (customer, subscription id) is one example: its versions are
-folded into one term, labelled churned when any version has status
-``churned``. Terms that ended by the as-of date train the model; subscriptions
-whose latest row is active and still running are scored with the probability
-of churning at their next expiry. Training is Spark ML's distributed L-BFGS,
-so examples never leave the executors.
+Each active ledger row is a term that runs to its expiry. It is labelled churned when the same
+subscription has a churned row with that expiry. Features describe the term as it stood the day
+before its expiry, or on the as-of date while it still runs, and never read the churned row, later
+versions or flags that are set at the outcome. Training is Spark ML's distributed L-BFGS, so
+examples never leave the executors.
 """
 
 from __future__ import annotations
@@ -19,38 +18,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import strip_ws
-from churnlens.operators.usage import term_usage
-
-CATEGORICAL = ["product", "offer_period", "segment", "channel"]
-NUMERIC = ["term_days", "log_usage", "log_view_rate", "versions", "was_winback"]
-
-
-def subscription_terms(clean: DataFrame, sessions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per subscription with its term, outcome and features."""
-    viewing = term_usage(clean, sessions).groupBy("customer_id", "subscription_id").agg(
-        F.sum("minutes").alias("view_minutes"))
-    order = F.struct("version", "row_seq")
-    terms = clean.groupBy("customer_id", "subscription_id").agg(
-        F.min("start_date").alias("term_start"),
-        F.max("expiry_date").alias("term_end"),
-        F.max(F.col("status") == "churned").alias("churned"),
-        F.max(F.col("is_latest") & (F.col("status") == "active")).alias("active_now"),
-        F.max_by("product", order).alias("product"),
-        F.max_by("offer_period", order).alias("offer_period"),
-        F.max_by(F.lower(strip_ws("channel")), order).alias("channel"),
-        F.coalesce(F.sum("usage_minutes"), F.lit(0)).alias("usage"),
-        F.count(F.lit(1)).alias("versions"),
-        F.max(F.col("sub_type") == "winback").cast("double").alias("was_winback"))
-    days = F.greatest(F.datediff("term_end", "term_start"), F.lit(1))
-    return (terms.join(viewing, ["customer_id", "subscription_id"], "left")
-            .join(accounts.select("customer_id", "segment"), "customer_id", "left")
-            .select("customer_id", "subscription_id", "term_start", "term_end", "churned", "active_now",
-                    *CATEGORICAL,
-                    F.datediff("term_end", "term_start").cast("double").alias("term_days"),
-                    F.log1p(F.greatest(F.col("usage"), F.lit(0))).alias("log_usage"),
-                    F.log1p(F.coalesce("view_minutes", F.lit(0)) / days).alias("log_view_rate"),
-                    F.col("versions").cast("double").alias("versions"),
-                    F.coalesce("was_winback", F.lit(0.0)).alias("was_winback")))
+
+CATEGORICAL = ["product", "offer_period", "sub_type", "segment", "channel"]
+NUMERIC = ["term_days", "tenure_days", "renewals", "churned_before", "recent_minutes", "charges",
+           "attempts", "failed", "manual_pay"]
+VIEWING_DAYS = 30
+
+
+def _recent_viewing(terms: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Minutes watched on each term's subscription in the ``VIEWING_DAYS`` days before it was seen.
+
+    Days are joined by blocks of that length, so a term meets two blocks and no others."""
+    def block(day):
+        return F.floor(F.unix_date(day) / VIEWING_DAYS)
+
+    daily = (sessions.where("subscription_id is not null").groupBy("customer_id", "subscription_id", "session_date")
+             .agg(F.sum("minutes").alias("minutes")).withColumn("block", block(F.col("session_date"))))
+    seen = terms.select("row_seq", "customer_id", "subscription_id", "seen_on", F.explode(F.array(
+        block(F.col("seen_on")), block(F.col("seen_on")) - 1)).alias("block"))
+    return (seen.join(daily, ["customer_id", "subscription_id", "block"])
+            .where(F.datediff("seen_on", "session_date").between(1, VIEWING_DAYS))
+            .groupBy("row_seq").agg(F.log1p(F.sum("minutes")).alias("recent_minutes")))
+
+
+def _charges(terms: DataFrame, payments: DataFrame) -> DataFrame:
+    """How the charges went that were due on each term's subscription before it was seen. ``attempts``
+    and ``failed`` are those of the last one."""
+    charges = payments.dropDuplicates(["payment_id"]).select(
+        "customer_id", "subscription_id", "due_on", "payment_id", "attempts", (F.col("outcome") == "failed").cast("double").alias("failed"),
+        (~F.col("auto_pay")).cast("double").alias("manual_pay"))
+    last = F.struct("due_on", "payment_id")
+    return (terms.select("row_seq", "customer_id", "subscription_id", "seen_on").join(charges, ["customer_id", "subscription_id"])
+            .where("due_on < seen_on").groupBy("row_seq").agg(
+                F.log1p(F.count("*")).alias("charges"), F.max_by("attempts", last).cast("double").alias("attempts"),
+                F.max_by("failed", last).alias("failed"), F.max_by("manual_pay", last).alias("manual_pay")))
+
+
+def subscription_terms(clean: DataFrame, sessions: DataFrame, accounts: DataFrame, payments: DataFrame, as_of) -> DataFrame:
+    """One row per active ledger row with its features, whether it churned at its expiry
+    (``label``), and whether it is the subscription's latest."""
+    churned = clean.where("status = 'churned'").select("customer_id", "subscription_id", "expiry_date").distinct()
+    customers = clean.groupBy("customer_id").agg(
+        F.min("start_date").alias("first_start"), F.min(F.when(F.col("status") == "churned", F.col("expiry_date"))).alias("first_churn"))
+    terms = clean.where("status = 'active'").withColumn(
+        "seen_on", F.least(F.col("expiry_date"), F.lit(as_of).cast("date")))
+    keyed = (terms.join(churned.withColumn("label", F.lit(1.0)), ["customer_id", "subscription_id", "expiry_date"], "left")
+             .join(customers, "customer_id").join(accounts.select("customer_id", "segment"), "customer_id", "left")
+             .join(_recent_viewing(terms, sessions), "row_seq", "left").join(_charges(terms, payments), "row_seq", "left"))
+    features = {
+        "channel": F.lower(strip_ws("channel")),
+        "term_days": F.datediff("expiry_date", "start_date"),
+        "tenure_days": F.datediff("seen_on", "first_start"),
+        "renewals": F.col("version") - 1,
+        "churned_before": F.coalesce(F.col("first_churn") < F.col("start_date"), F.lit(False)),
+    }
+    known = keyed.withColumns(features)
+    return known.select("row_seq", "customer_id", "subscription_id", "expiry_date", F.coalesce("is_latest", F.lit(False)).alias("is_latest"),
+                        F.coalesce("label", F.lit(0.0)).alias("label"), *CATEGORICAL,
+                        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC])
 
 
 def _pipeline() -> Pipeline:
@@ -65,9 +90,8 @@ def _pipeline() -> Pipeline:
 
 
 def training_examples(terms: DataFrame, as_of) -> DataFrame:
-    """Terms that ended on or before ``as_of``, with a 0/1 label."""
-    return terms.where(F.col("term_end") <= F.lit(as_of)).withColumn(
-        "label", F.col("churned").cast("double"))
+    """Terms that ended by ``as_of``, so that their outcome is known."""
+    return terms.where(F.col("expiry_date") <= F.lit(as_of))
 
 
 def holdout_split(examples: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -81,11 +105,10 @@ def fit_churn_model(examples: DataFrame) -> PipelineModel:
     return _pipeline().fit(examples)
 
 
-def holdout_auc(model: PipelineModel, held_out: DataFrame) -> float:
-    """Area under the ROC curve on examples the model did not see."""
-    scored = model.transform(held_out)
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                         metricName="areaUnderROC").evaluate(scored)
+def ranking_quality(examples: DataFrame, score: str) -> float:
+    """Area under the ROC curve of the column ``score`` (a number, or a model's raw prediction)."""
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=score,
+                                         metricName="areaUnderROC").evaluate(examples)
 
 
 def as_of_date(clean: DataFrame):
@@ -93,15 +116,20 @@ def as_of_date(clean: DataFrame):
     return clean.agg(F.max("start_date")).first()[0]
 
 
-def churn_risk_scores(clean: DataFrame, sessions: DataFrame, accounts: DataFrame,
-                      as_of=None) -> DataFrame:
-    """Probability of churn at the next expiry for each running active
-    subscription, from a model trained on terms ended by ``as_of``."""
+def churn_risk_scores(clean: DataFrame, sessions: DataFrame, accounts: DataFrame, payments: DataFrame, as_of=None) -> DataFrame:
+    """Each active customer's probability of churning at the next expiry.
+
+    A customer is active with a latest row of status ``active``. Of several, the one that expires
+    next after ``as_of`` counts, or the one that expired last if none still runs; ``running`` tells
+    them apart. The model learns from the terms that ended by ``as_of``."""
     as_of = as_of or as_of_date(clean)
-    terms = subscription_terms(clean, sessions, accounts).checkpoint(eager=True)
+    terms = subscription_terms(clean, sessions, accounts, payments, as_of).checkpoint(eager=True)
     model = fit_churn_model(training_examples(terms, as_of))
-    running = terms.where(F.col("active_now") & (F.col("term_end") > F.lit(as_of)))
-    scored = model.transform(running)
+    days = F.datediff("expiry_date", F.lit(as_of).cast("date"))
+    next_first = F.struct((days <= 0).alias("ended"), F.abs(days).alias("days"), "row_seq")
+    current = terms.where("is_latest")
+    chosen = current.groupBy("customer_id").agg(F.min_by("row_seq", next_first).alias("row_seq"))
+    scored = model.transform(current.join(chosen, ["customer_id", "row_seq"]))
     return scored.select("customer_id", "subscription_id", "product", "offer_period",
-                         F.col("term_end").alias("next_expiry"),
+                         F.col("expiry_date").alias("next_expiry"), (days > 0).alias("running"),
                          vector_to_array("probability")[1].alias("churn_probability"))

@@ -434,11 +434,11 @@ def change_arrival_lag(spark, tables_dir):
 # Models ----------------------------------------------------------------------
 
 def churn_risk_model(spark, tables_dir):
-    """Train the churn model on ended terms and score running subscriptions.
+    """Train the churn model on ended terms and score every active customer.
     The feature table is checkpointed in the session's checkpoint folder (one
     under the output root only when the session names none)."""
     from churnlens.operators import model
     from churnlens.streaming.state import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark, f"{output_root(spark, tables_dir)}/_spark_checkpoints")
     return model.churn_risk_scores(clean(spark, tables_dir), sessions(spark, tables_dir),
-                                   accounts(spark, tables_dir))
+                                   accounts(spark, tables_dir), read_table(spark, tables_dir, "payments"))

@@ -1,20 +1,37 @@
-"""Churn model: trained on ended terms, it ranks held-out terms better than chance."""
+"""Churn model: it ranks held-out terms, no single fact gives the outcome away, and every active
+customer gets a score."""
+
+import pytest
 
 from churnlens.operators import model
 from churnlens.plans import jobs
+from churnlens.sources.tables import read_table
 
 
-def test_churn_model_beats_chance_on_held_out_customers(spark, sf01):
+@pytest.fixture(scope="module")
+def examples(spark, sf01):
     clean = jobs.clean(spark, sf01)
-    terms = model.subscription_terms(clean, jobs.sessions(spark, sf01), jobs.accounts(spark, sf01))
-    examples = model.training_examples(terms, model.as_of_date(clean))
+    as_of = model.as_of_date(clean)
+    terms = model.subscription_terms(clean, jobs.sessions(spark, sf01), jobs.accounts(spark, sf01),
+                                     read_table(spark, sf01, "payments"), as_of)
+    return model.training_examples(terms, as_of).checkpoint()
+
+
+def test_model_ranks_terms_of_held_out_customers(examples):
     train, held = model.holdout_split(examples)
     fitted = model.fit_churn_model(train)
-    assert model.holdout_auc(fitted, held) > 0.55
+    assert model.ranking_quality(fitted.transform(held), "rawPrediction") > 0.6
+
+
+def test_no_single_feature_gives_the_outcome_away(examples):
+    for feature in model.NUMERIC:
+        assert 0.2 < model.ranking_quality(examples, feature) < 0.8, feature
+    for feature in model.CATEGORICAL:
+        shares = examples.groupBy(feature).agg({"label": "avg", "*": "count"}).where("`count(1)` > 200").collect()
+        assert all(0.05 < r["avg(label)"] < 0.8 for r in shares), feature
 
 
-def test_scores_are_probabilities_for_running_subscriptions(spark, sf001):
-    scores = jobs.churn_risk_model(spark, sf001)
-    rows = scores.collect()
-    assert rows and all(0.0 <= r.churn_probability <= 1.0 for r in rows)
-    assert len({(r.customer_id, r.subscription_id) for r in rows}) == len(rows)
+def test_every_active_customer_has_one_score(spark, sf001):
+    rows = jobs.churn_risk_model(spark, sf001).collect()
+    assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
+    assert len({r.customer_id for r in rows}) == len(rows) == jobs.retention_kpi(spark, sf001).first().active_customers
