@@ -7,10 +7,11 @@ ends on or before its start is empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions import month_index, safe_ratio
+from churnlens.functions import month_index, months_apart, safe_ratio
+from churnlens.operators.cohorts import customer_cohort
 from churnlens.operators.history import HistorySpec, history
 from churnlens.operators.lifecycle import ORDERS
 from churnlens.operators.winback import _INFERRED_CTE, inferred_flag
@@ -129,13 +130,19 @@ def monthly_active_customers(clean: DataFrame) -> DataFrame:
         _month_start(F.col("m")).alias("month"), "active_customers", "active_subscriptions")
 
 
+def _contracted(clean: DataFrame, months_ahead: int = 0) -> Column:
+    """Whether ``month``, or the one ``months_ahead``, lies after the month in which the ledger's last
+    term starts. Such months show only what is contracted so far; later terms will change them."""
+    return (F.add_months("month", months_ahead) > clean.agg(F.max("start_month")).scalar()).alias("contracted")
+
+
 def monthly_churn_rate(clean: DataFrame) -> DataFrame:
     """Per month: customers with an active row in force on its first day, those
     still in force on the next month's first day, the rest (churned) and their
     share. Each customer-month is emitted as "here this month" and as "here
     next month" for the month before, then combined per (customer, month) in
-    one aggregation, without a window or a join. Months after the last loaded
-    term show churn of the terms contracted so far."""
+    one aggregation, without a window or a join. A month whose next one is
+    ``contracted`` compares with terms still to be renewed, so it is marked too."""
     months = _in_force_months(clean, []).select("customer_id", "m")
     both = months.select("customer_id", F.explode(F.array(
         F.struct(F.col("m").alias("m"), F.lit(True).alias("here"), F.lit(False).alias("next")),
@@ -149,7 +156,7 @@ def monthly_churn_rate(clean: DataFrame) -> DataFrame:
         _month_start(F.col("m")).alias("month"), "active_customers", "retained_customers",
         (F.col("active_customers") - F.col("retained_customers")).alias("churned_customers"),
         safe_ratio(F.col("active_customers") - F.col("retained_customers"), "active_customers")
-        .alias("churn_rate"))
+        .alias("churn_rate")).select("*", _contracted(clean, months_ahead=1))
 
 
 def mrr_by_month(clean: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -164,6 +171,28 @@ def mrr_by_month(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.col("active_subscriptions") * F.col("monthly_price")).alias("mrr"))
 
 
+def cohort_revenue(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per acquisition cohort and months since joining: customers who pay, their revenue, the
+    cohort's revenue so far, and that per customer acquired. Months still to come count as
+    contracted.
+
+    Revenue is summed per customer and month before it meets the cohorts, as decimals, so that the
+    order of the sums doesn't show. The running total holds one row per month of a cohort."""
+    prices = catalog.select("product", "monthly_price")
+    paid = (_in_force_months(clean, ["product"]).join(prices, "product").groupBy("customer_id", "m")
+            .agg(F.sum(F.col("monthly_price").cast("decimal(18,6)")).alias("paid")))
+    cohort = customer_cohort(clean)
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    cells = (paid.join(cohort, "customer_id")
+             .groupBy("cohort_month", months_apart("cohort_month", _month_start(F.col("m"))).alias("months_since_start"))
+             .agg(F.count(F.lit(1)).alias("paying_customers"), F.sum("paid").alias("revenue")))
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since_start").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("revenue").over(so_far).cast("double")
+    return cells.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_start", "paying_customers", F.col("revenue").cast("double").alias("revenue"), total.alias("cumulative_revenue"),
+        "cohort_size", (total / F.col("cohort_size")).alias("revenue_per_customer"))
+
+
 def mrr_movements(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per month: recurring revenue on its first day and how it moved since the
     previous month's first day, per customer: new (from nothing), expansion
@@ -176,8 +205,7 @@ def mrr_movements(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     and as next month's previous revenue) and summing per (customer, month):
     one aggregation, no window and no join, and a large account adds one row
     per month. Products missing from the catalog
-    are left out; months after the last loaded term show revenue as contracted
-    so far."""
+    are left out; ``contracted`` marks months after the last loaded term."""
     months = _in_force_months(clean, ["product"])
     prices = catalog.select("product", "monthly_price")
     per = (months.join(prices, "product").groupBy("customer_id", "m")
@@ -199,7 +227,7 @@ def mrr_movements(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         part(cur == 0, prev).alias("churned_mrr"),
         F.count_if(cur > 0).alias("paying_customers")).select(
         _month_start(F.col("m")).alias("month"), "mrr", "new_mrr", "expansion_mrr",
-        "contraction_mrr", "churned_mrr", "paying_customers")
+        "contraction_mrr", "churned_mrr", "paying_customers").select("*", _contracted(clean))
 
 
 def monthly_movements(clean: DataFrame) -> DataFrame:
@@ -325,7 +353,8 @@ MONTHLY_CHURN_RATE_SQL = with_clean("""
 SELECT a.month, CAST(count(*) AS BIGINT) AS active_customers,
        CAST(count(b.customer_id) AS BIGINT) AS retained_customers,
        CAST(count(*) - count(b.customer_id) AS BIGINT) AS churned_customers,
-       CAST(count(*) - count(b.customer_id) AS DOUBLE) / count(*) AS churn_rate
+       CAST(count(*) - count(b.customer_id) AS DOUBLE) / count(*) AS churn_rate,
+       a.month + INTERVAL 1 MONTH > (SELECT max(start_month) FROM clean) AS contracted
 FROM cm a LEFT JOIN cm b
   ON b.customer_id = a.customer_id AND b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE)
 GROUP BY a.month
@@ -339,6 +368,18 @@ FROM (SELECT month, product, CAST(count(DISTINCT (customer_id, subscription_id))
 JOIN product_catalog p ON p.product = m.product
 """, _MONTHS_CTE)
 
+COHORT_REVENUE_SQL = with_clean("""
+SELECT cohort_month, months_since_start, paying_customers, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sum(revenue) OVER so_far AS DOUBLE) AS cumulative_revenue, cohort_size,
+       CAST(sum(revenue) OVER so_far AS DOUBLE) / cohort_size AS revenue_per_customer
+FROM (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since_start,
+             CAST(count(DISTINCT customer_id) AS BIGINT) AS paying_customers, sum(CAST(monthly_price AS DECIMAL(18,6))) AS revenue
+      FROM (SELECT DISTINCT customer_id, subscription_id, product, month FROM months)
+      JOIN product_catalog USING (product) JOIN joined USING (customer_id) GROUP BY ALL)
+JOIN (SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_size FROM joined GROUP BY ALL) USING (cohort_month)
+WINDOW so_far AS (PARTITION BY cohort_month ORDER BY months_since_start)
+""", _MONTHS_CTE, "joined AS (SELECT customer_id, min(start_month) AS cohort_month FROM clean GROUP BY customer_id)")
+
 # Each customer-month paired with the month before by a full outer join.
 MRR_MOVEMENTS_SQL = with_clean("""
 SELECT month, sum(cur) AS mrr,
@@ -346,7 +387,8 @@ SELECT month, sum(cur) AS mrr,
        sum(CASE WHEN prev > 0 AND cur > prev THEN cur - prev ELSE 0 END) AS expansion_mrr,
        sum(CASE WHEN cur > 0 AND cur < prev THEN prev - cur ELSE 0 END) AS contraction_mrr,
        sum(CASE WHEN cur = 0 THEN prev ELSE 0 END) AS churned_mrr,
-       CAST(count(*) FILTER (WHERE cur > 0) AS BIGINT) AS paying_customers
+       CAST(count(*) FILTER (WHERE cur > 0) AS BIGINT) AS paying_customers,
+       month > (SELECT max(start_month) FROM clean) AS contracted
 FROM (
   SELECT coalesce(a.month, b.next_month) AS month, coalesce(a.mrr, 0) AS cur, coalesce(b.mrr, 0) AS prev
   FROM per a FULL OUTER JOIN (SELECT *, CAST(month + INTERVAL 1 MONTH AS DATE) AS next_month FROM per) b

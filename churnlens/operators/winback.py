@@ -29,6 +29,48 @@ def churn_events(clean: DataFrame) -> DataFrame:
         "product", F.col("expiry_date").alias("churn_date"))
 
 
+def winback_curve(clean: DataFrame, as_of: str = "2026-12-31") -> DataFrame:
+    """Per product and number of days, the share of churned customers who are back on the product
+    within them, allowing for those who may still return (the Kaplan-Meier estimate).
+
+    A customer who is still away on ``as_of`` counts as at risk for the days until then. The
+    search for the next rejoin runs on distinct days per customer and product, the running
+    product and sum on distinct days per product, so no task holds a large account's rows."""
+    churned = F.when(F.col("status") == "churned", F.struct(F.col("expiry_date").alias("on"), F.lit(True).alias("churn")))
+    back = F.when(F.col("sub_type") == "winback", F.struct(F.col("start_date").alias("on"), F.lit(False).alias("churn")))
+    days = (clean.select("customer_id", "product", F.explode(F.array_compact(F.array(churned, back))).alias("event"))
+            .select("customer_id", "product", "event.*").where(F.col("on") <= F.lit(as_of).cast("date"))
+            .groupBy("customer_id", "product", "on").agg(F.max("churn").alias("churn"), F.max(~F.col("churn")).alias("back")))
+    later = (Window.partitionBy("customer_id", "product").orderBy(F.desc("on"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    waits = days.withColumn("next", F.min(F.when(F.col("back"), F.col("on"))).over(later)).where("churn")
+    end = F.coalesce("next", F.lit(as_of).cast("date"))
+    per_day = waits.groupBy("product", F.datediff(end, "on").alias("day")).agg(
+        F.count(F.lit(1)).alias("leaving"), F.count("next").alias("returned"))
+    still = Window.partitionBy("product").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("product").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_day.withColumn("at_risk", F.sum("leaving").over(still)).where("returned > 0")
+            .select("product", "day", "at_risk", "returned",
+                    (1 - F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far)).alias("share_returned")))
+
+
+WINBACK_CURVE_SQL = with_clean("""
+SELECT product, day, at_risk, returned,
+       1 - product(1 - returned / at_risk) OVER (PARTITION BY product ORDER BY day) AS share_returned
+FROM (SELECT r.product, r.day, CAST(count(*) AS BIGINT) AS at_risk,
+             CAST(count(*) FILTER (WHERE w.day = r.day AND w.came_back) AS BIGINT) AS returned
+      FROM (SELECT DISTINCT product, day FROM waits WHERE came_back) r
+      JOIN waits w ON w.product = r.product AND w.day >= r.day GROUP BY ALL) AS counted
+""", """churns AS (
+  SELECT DISTINCT customer_id, product, expiry_date AS churn_date FROM clean
+  WHERE status = 'churned' AND expiry_date <= DATE '2026-12-31')""", """waits AS (
+  SELECT c.product, min(r.start_date) IS NOT NULL AS came_back,
+         CAST(coalesce(min(r.start_date), DATE '2026-12-31') - c.churn_date AS INTEGER) AS day
+  FROM churns c LEFT JOIN clean r ON r.customer_id = c.customer_id AND r.product = c.product
+    AND r.sub_type = 'winback' AND r.start_date > c.churn_date AND r.start_date <= DATE '2026-12-31'
+  GROUP BY c.customer_id, c.product, c.churn_date)""")
+
+
 def latency_by_offer_rejoin(clean: DataFrame) -> DataFrame:
     """Mean latency per offer period of the rejoining row, with distinct customers: which offers bring
     customers back soonest."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import (cohorts, coverage, gaps, lifecycle, quality, saves, snapshot,
+from churnlens.operators import (cohorts, coverage, gaps, identities, lifecycle, quality, saves, snapshot,
                                  usage, winback)
 from churnlens.sources import changes as changes_src
 from churnlens.sources import ledger as ledger_src
@@ -94,6 +94,10 @@ def apply_ledger_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(current, f"{output_root(spark, tables_dir)}/current_ledger")
 
 
+def ledger_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes_src.change_history(change_feed(spark, tables_dir))
+
+
 def customer_timeline(spark: SparkSession, tables_dir: str, order: str = "start") -> DataFrame:
     return lifecycle.customer_timeline(clean(spark, tables_dir), order)
 
@@ -102,6 +106,11 @@ def fill_usage(spark: SparkSession, tables_dir: str, seed: int = usage.FILL_SEED
     return usage.fill_usage(clean(spark, tables_dir), seed)
 
 
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies of a delivery add no links, so they are kept."""
+    return identities.customer_identities(valid(spark, tables_dir), accounts(spark, tables_dir))
+
+
 # Current retention -----------------------------------------------------------
 
 def retention_kpi(spark, tables_dir):
@@ -245,6 +254,11 @@ def mrr_movements(spark, tables_dir):
     return coverage.mrr_movements(valid(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
 
 
+def cohort_revenue(spark, tables_dir):
+    """Copies of a delivery change neither which terms are in force nor the cohorts."""
+    return coverage.cohort_revenue(valid(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
+
+
 def customer_summary(spark, tables_dir):
     """Build the per-customer summary, store it, and return the stored table."""
     return write_table(coverage.customer_summary(clean(spark, tables_dir)),
@@ -296,6 +310,11 @@ def latency_by_offer_rejoin(spark, tables_dir):
     return winback.latency_by_offer_rejoin(clean(spark, tables_dir))
 
 
+def winback_curve(spark, tables_dir, as_of: str = "2026-12-31"):
+    """Distinct churn and rejoin days are all it needs, so copies of a delivery are kept."""
+    return winback.winback_curve(valid(spark, tables_dir), as_of)
+
+
 def latency_buckets(spark, tables_dir):
     return winback.latency_buckets(winback.latency_counts(clean(spark, tables_dir)))
 
@@ -339,6 +358,10 @@ def product_save_rate(spark, tables_dir):
     return saves.product_save_rate(clean(spark, tables_dir))
 
 
+def churn_save_rate(spark, tables_dir):
+    return saves.churn_save_rate(clean(spark, tables_dir))
+
+
 # Gaps and absence bands ------------------------------------------------------
 
 def subscription_gaps(spark, tables_dir):
@@ -385,6 +408,10 @@ def gap_cohort_engagement(spark, tables_dir):
     return gaps.gap_cohort_engagement(_cohorts(spark, tables_dir))
 
 
+def coverage_gap_cohorts(spark, tables_dir):
+    return gaps.coverage_gap_cohorts(clean(spark, tables_dir))
+
+
 def heatmap_tiles(spark, tables_dir):
     return gaps.heatmap_tiles(_cohorts(spark, tables_dir))
 

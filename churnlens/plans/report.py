@@ -76,6 +76,11 @@ def report_metrics() -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
         "product_winback_latency": lambda t: winback.product_winback_latency(t["ledger"]),
         "inferred_winbacks": lambda t: winback.inferred_winbacks(t["ledger"]),
         "product_save_rate": lambda t: saves.product_save_rate(t["ledger"]),
+        "churn_save_rate": lambda t: saves.churn_save_rate(t["ledger"]),
+        "winback_curve": lambda t: winback.winback_curve(t["ledger"]),
+        "latency_by_offer_rejoin": lambda t: winback.latency_by_offer_rejoin(t["ledger"]),
+        "cohort_revenue": lambda t: coverage.cohort_revenue(t["ledger"], t["catalog"]),
+        "coverage_gap_cohorts": lambda t: gaps.coverage_gap_cohorts(t["ledger"]),
         "early_renewals_previous": lambda t: saves.early_renewals_previous(t["ledger"]),
         "gap_cohorts": lambda t: gaps.gap_cohorts(gaps.gap_winbacks(t["ledger"])),
         "term_usage": lambda t: usage.term_usage(t["ledger"], t["sessions"]),

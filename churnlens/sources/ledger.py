@@ -8,11 +8,12 @@ the typed table every metric reads; ``quarantine`` lists what it rejects and why
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions import PRODUCTS, STATUSES, SUB_TYPES, parse_mdy, strip_ws
+from churnlens.operators.history import HistorySpec, history
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("row_seq", T.LongType()),
@@ -58,13 +59,6 @@ LEGACY_COLUMNS = {
 }
 
 
-def load_ledger(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
-    """Rename a ledger's columns to the raw ledger's names (``LEGACY_COLUMNS`` by
-    default) so ``clean_ledger`` can read it; columns not named pass through."""
-    mapping = LEGACY_COLUMNS if columns is None else columns
-    return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
-
-
 def _in_vocab(c: str, values: tuple[str, ...]):
     return F.coalesce(F.col(c).isin(*values), F.lit(False))
 
@@ -141,6 +135,39 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     return raw.where(is_valid()).select(*typed_columns())
 
 
+# Columns that order a customer's rows where a ledger has no load positions; those after the start
+# date decide between equal ones.
+LOAD_ORDER = ["start_date", "version", "subscription_id", "external_id", "country", "channel", "product",
+              "offer_period", "is_latest", "status", "sub_type", "expiry_date", "event_date", "usage_minutes"]
+
+
+def load_ledger(source: DataFrame, columns: dict[str, str] | None = None, buckets: int = 4096) -> DataFrame:
+    """A clean ledger from a source with other column names and without load positions.
+
+    ``columns`` maps the source's names to the raw ledger's (``LEGACY_COLUMNS`` by default). Rows that
+    are equal in every column count once; rows that fail validation are left out. ``position`` numbers
+    a customer's rows along ``LOAD_ORDER``, NULLs last, and ``row_seq`` is unique and rises with it, so
+    every metric job can run on the result. The same rows in any order give the same result.
+
+    Positions are found per start day and carried on, so a large account is split. A row's ``row_seq`` is
+    its customer's bucket followed by its place in the bucket; more customers call for more ``buckets``,
+    at most 32,768."""
+    mapping = LEGACY_COLUMNS if columns is None else columns
+    raw = source.select([F.col(c).alias(mapping.get(c, c)) for c in source.columns]).distinct()
+    typed = (raw.withColumns({"row_seq": F.lit(None).cast("long"), "loaded_at": F.lit(None).cast("timestamp")})
+             .where(is_valid()).select(*typed_columns()).drop("row_seq", "loaded_at"))
+    rest = F.struct(*[x for c in LOAD_ORDER[1:] for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    placed = history(typed.withColumn("_rest", rest), ["customer_id"], ["start_date", "_rest"], HistorySpec(position="position"))
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
+    before = Window.partitionBy("_bucket").orderBy("customer_id").rowsBetween(Window.unboundedPreceding, -1)
+    first = (typed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows")).withColumn("_bucket", bucket)
+             .select("customer_id", (F.shiftleft("_bucket", 48) + F.coalesce(F.sum("_rows").over(before), F.lit(0))).alias("_first")))
+    return placed.join(first, "customer_id").select(
+        "customer_id", "position", (F.col("_first") + F.col("position")).alias("row_seq"), "external_id", "country", "channel",
+        "product", "offer_period", "subscription_id", "version", "is_latest", "status", "sub_type", "start_date", "expiry_date",
+        "event_date", "start_month", "usage_minutes")
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Rejected raw rows, one per ``row_seq``, with the first failing check."""
     rejected = raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())

@@ -186,10 +186,20 @@ def test_version_order_changes_previous_row(spark):
     assert sorted(r.row_seq for r in flags.collect()) == [14, 17, 20]
 
 
-def test_load_ledger_renames_legacy_columns(spark):
-    from churnlens.sources.ledger import load_ledger
-    df = spark.createDataFrame([(1, "USA", 2)], "CustomerID long, Country string, row_seq long")
-    assert load_ledger(df).columns == ["customer_id", "country", "row_seq"]
+def test_load_ledger_orders_rows_that_have_no_load_positions(spark):
+    from churnlens.sources.ledger import LEGACY_COLUMNS, load_ledger
+    kinds = {"CustomerID": "long", "CusExtID": "long", "Subscription_ID": "long", "Subscription_version": "int",
+             "Subscription_latest": "int", "Usage_minutes": "long"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in LEGACY_COLUMNS)
+
+    def row(customer, version, start, usage, product="base"):
+        return (customer, None, " US ", "Direct", product, "monthly", 5, version, 1, "active", "new", start, "3/1/2024", start, usage)
+    rows = [row(1, 2, "2/1/2024", 7), row(1, 1, "2/1/2024", None), row(1, 1, "2/1/2024", 9), row(1, 1, "1/15/2024", 3),
+            row(1, 1, "1/15/2024", 3), row(2, 1, "2/30/2024", 1), row(2, 1, "2/1/2024", 1), row(3, 1, "2/1/2024", 1, "radio")]
+    found = load_ledger(spark.createDataFrame(rows, schema)).orderBy("customer_id", "position").collect()
+    assert [(r.customer_id, r.position, r.usage_minutes) for r in found] == [(1, 1, 3), (1, 2, 9), (1, 3, None), (1, 4, 7), (2, 1, 1)]
+    assert len({r.row_seq for r in found}) == 5 and [r.row_seq for r in found[:4]] == sorted(r.row_seq for r in found[:4])
+    assert found == load_ledger(spark.createDataFrame(rows[::-1], schema)).orderBy("customer_id", "position").collect()
 
 
 def test_latency_clean_keeps_non_negative(spark):
@@ -212,3 +222,24 @@ def test_norm_country_composes_trims_and_lowers(spark):
         s = unicodedata.normalize("NFC", v.strip()).lower()
         return s or None
     assert got == [expect(v) for v in values]
+
+
+def test_churn_is_saved_by_a_winback_after_its_start_and_by_its_expiry(spark):
+    from churnlens.operators.saves import churn_save_rate
+
+    def rate(winback_day):
+        rows = [(1, "base", "churned", "churned", 0, 30), (1, "base", "active", "winback", winback_day, 60),
+                (1, "uhd", "active", "winback", 5, 60), (2, "base", "active", "winback", 5, 60)]
+        df = spark.createDataFrame(rows, "customer_id long, product string, status string, sub_type string, s int, e int")
+        ledger = df.selectExpr("*", "date_from_unix_date(s) start_date", "date_from_unix_date(e) expiry_date")
+        return {r.product: r.save_rate for r in churn_save_rate(ledger).collect()}
+    assert [rate(day)["base"] for day in (0, 1, 30, 31)] == [0.0, 1.0, 1.0, 0.0]
+    assert rate(1)["uhd"] is None
+
+
+def test_persons_follow_chains_of_billing_ids(spark):
+    from churnlens.operators.identities import customer_identities
+    ledger = spark.createDataFrame([(1, 10), (2, 10), (2, 10), (4, None), (5, None)], "customer_id long, external_id long")
+    accounts = spark.createDataFrame([(2, 11), (3, 11), (6, 12)], "customer_id long, external_id long")
+    found = {r.customer_id: (r.person_id, r.customer_ids) for r in customer_identities(ledger, accounts).collect()}
+    assert found == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 1)}

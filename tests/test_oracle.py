@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from churnlens.operators import (cohorts, coverage, gaps, lifecycle, quality, saves, snapshot, usage,
+from churnlens.operators import (cohorts, coverage, gaps, identities, lifecycle, quality, saves, snapshot, usage,
                                  winback)
 from churnlens.plans import jobs
 from churnlens.sources import changes, ledger, sessions
@@ -17,6 +17,7 @@ CASES = {
     "normalize_dates": (jobs.normalize_dates, ledger.NORMALIZE_DATES_SQL),
     "ledger_size": (jobs.ledger_size, ledger.LEDGER_SIZE_SQL),
     "export_ledger_csv": (jobs.export_ledger_csv, ledger.EXPORT_LEDGER_CSV_SQL),
+    "customer_identities": (jobs.customer_identities, identities.CUSTOMER_IDENTITIES_SQL),
     "customer_timeline": (jobs.customer_timeline, lifecycle.CUSTOMER_TIMELINE_SQL),
     "ingest_viewing_sessions": (jobs.ingest_viewing_sessions, sessions.INGEST_VIEWING_SESSIONS_SQL),
     "apply_ledger_changes": (jobs.apply_ledger_changes, changes.APPLY_LEDGER_CHANGES_SQL),
@@ -71,6 +72,11 @@ CASES = {
     "early_renewals": (jobs.early_renewals, saves.EARLY_RENEWALS_SQL),
     "early_renewals_previous": (jobs.early_renewals_previous, saves.EARLY_RENEWALS_PREVIOUS_SQL),
     "latency_by_offer_rejoin": (jobs.latency_by_offer_rejoin, winback.LATENCY_BY_OFFER_REJOIN_SQL),
+    "churn_save_rate": (jobs.churn_save_rate, saves.CHURN_SAVE_RATE_SQL),
+    "cohort_revenue": (jobs.cohort_revenue, coverage.COHORT_REVENUE_SQL),
+    "coverage_gap_cohorts": (jobs.coverage_gap_cohorts, gaps.COVERAGE_GAP_COHORTS_SQL),
+    "ledger_change_history": (jobs.ledger_change_history, changes.LEDGER_CHANGE_HISTORY_SQL),
+    "winback_curve": (jobs.winback_curve, winback.WINBACK_CURVE_SQL),
     "product_save_rate": (jobs.product_save_rate, saves.PRODUCT_SAVE_RATE_SQL),
     "subscription_gaps": (jobs.subscription_gaps, gaps.SUBSCRIPTION_GAPS_SQL),
     "subscription_gaps_coverage": (jobs.subscription_gaps_coverage, gaps.SUBSCRIPTION_GAPS_COVERAGE_SQL),
