@@ -10,12 +10,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.llm.common import checkpoint_folder, read_table
 from churnlens.llm.decontamination import drop_contaminated
 from churnlens.llm.language import drop_unidentified, train_language
 from churnlens.llm.mixing import take_mix
 from churnlens.llm.passages import drop_repeated_passages
 from churnlens.llm.simhash import drop_near_duplicates
+from churnlens.sources.tables import checkpoint_folder, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
