@@ -13,7 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import KEY, stored, with_key
+from churnlens.llm.common import KEY, with_key
+from churnlens.sources.tables import stored
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GRAM = 5

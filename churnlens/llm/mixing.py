@@ -15,7 +15,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import KEY, SPACE, stored, with_key
+from churnlens.llm.common import KEY, SPACE, with_key
+from churnlens.sources.tables import stored
 
 BLOCK_BITS = 6
 UNIT = "struct<id:{id},h:bigint,size:bigint,rows:bigint,whole:bigint,part:double>"

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import KEY, stored, with_key
+from churnlens.llm.common import KEY, with_key
+from churnlens.sources.tables import stored
 
 MARKS = re.compile(rb"[.!?\n]+")
 SPACES = b" \t\n\v\f\r"

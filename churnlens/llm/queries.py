@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import held_out, read_table
+from churnlens.llm.common import held_out
 from churnlens.llm.decontamination import benchmark_hits
 from churnlens.llm.embeddings import near_vectors
 from churnlens.llm.language import predict_language, train_language
@@ -16,6 +16,7 @@ from churnlens.llm.simhash import simhash_groups
 from churnlens.llm.token_counts import count_tokens
 from churnlens.llm.toxicity import score_toxicity, train_toxicity
 from churnlens.llm.url_rules import judge_urls
+from churnlens.sources.tables import read_table
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
