@@ -13,7 +13,7 @@ from churnlens.llm.decontamination import benchmark_hits, drop_contaminated
 from churnlens.llm.embeddings import near_vectors
 from churnlens.llm.language import drop_unidentified, predict_language, train_language
 from churnlens.llm.mixing import mix_sources, take_mix
-from churnlens.llm.passages import drop_repeated_passages
+from churnlens.llm.passages import drop_repeated_passages, sentences
 from churnlens.llm.quality import fit_ordinal, grade_quality, train_quality
 from churnlens.llm.simhash import anchors, drop_near_duplicates, fingerprint, near_pairs, simhash_groups
 from churnlens.llm.token_counts import count_tokens
@@ -153,6 +153,28 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeats_without_sentence_marks_are_found_wherever_they_start(spark):
+    """The characters are drawn at random, they are no real text."""
+    draw = random.Random(7)
+    written = lambda first, n: "".join(chr(first + draw.randrange(40)) for _ in range(n))
+    chinese = "。".join(written(0x4E00, 15) for _ in range(20)) + "。"
+    passages = [prose(40, 500), written(0x4E00, 600), written(0x0E01, 1200), chinese]
+    texts = [f"{lead}{passage}" for passage in passages for lead in ("one two three ", "four five ")]
+    left = [r["text"] for r in drop_repeated_passages(documents(spark, texts)).sort("doc_id").collect()]
+    assert left[::2] == texts[::2]
+    assert len(left[1].split()) <= 2 + 27 and len(left[3]) <= 10 + 54 and len(left[5]) <= 10 + 108
+    assert left[7] == f"four five {chinese[:16]}"
+
+
+def test_long_sentences_are_cut_in_bounded_pieces():
+    for text in [prose(41, 700), "w " * 700, "a b c " * 200, "漢字 " * 300, "ก" * 999, "नमस्ते दुनिया। " * 40]:
+        data = text.encode()
+        starts, lines, lengths = sentences(data)
+        assert max(lengths) <= 26 and len(lengths) <= 2.5 * sum(lengths) / 25 + 40
+        assert b"".join(b"".join(lines).split()) == b"".join(data.split())
+        assert all(data[a:b].decode() for a, b in zip(starts, [*starts[1:], len(data)]))
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(60, 20))
