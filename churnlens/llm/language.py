@@ -18,8 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import bounded_sample
-
 SLOTS = 1 << 20
 HASHES = 3
 GRAM = 4
@@ -69,15 +67,20 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 def train_language(docs: DataFrame, max_documents: int = 20_000, least_share: float = 0.05) -> LanguageFilters:
     """Filters from ``doc_id``, ``text`` and ``lang``; rows without a language are left out.
 
-    Counts n-grams in at most about ``max_documents`` rows, chosen by a hash of the id. A language
-    contains an n-gram if it is at least ``least_share`` as frequent there as in all languages
-    together, so that a few wrong labels or quotations don't blur the filters. The driver gets the
-    slots in use, whose number is fixed, and never texts or n-grams."""
-    rows = bounded_sample(docs.where("lang is not null").select("doc_id", "text", "lang"), "doc_id", max_documents)
-    languages = [r[0] for r in rows.select("lang").distinct().sort("lang").collect()]
+    Every language is learnt, however rare. Counts n-grams in all rows of a language, or in about
+    ``max_documents`` of them, chosen by a hash, if it has more. A language contains an n-gram if it
+    is at least ``least_share`` as frequent there as in all languages together, so that a few wrong
+    labels or quotations don't blur the filters. The driver gets the slots in use, whose number is
+    fixed, and never texts or n-grams."""
+    labelled = docs.where("lang is not null").select("doc_id", "text", "lang")
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).sort("lang").collect()}
+    languages = list(sizes)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{len(languages)} languages; filters hold {MAX_LANGUAGES}")
     place = {lang: i for i, lang in enumerate(languages)}
+    shares = docs.sparkSession.createDataFrame([(lang, max_documents / n) for lang, n in sizes.items()], "lang string, taken double")
+    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    rows = labelled.join(F.broadcast(shares), "lang").where(drawn < F.col("taken"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -238,6 +238,22 @@ def test_languages_are_told_apart(spark):
     assert drop_unidentified(documents(spark, ODD), train_language(train.limit(0))).count() == 0
 
 
+def made_up_language(seed, n):
+    """Words that no other seed has."""
+    draw = random.Random(seed)
+    return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(n)]
+
+
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    common, rare = made_up_language(0, 20), {f"r{i}": made_up_language(i, 8) for i in range(1, 6)}
+    draw = random.Random(8)
+    rows = [(i, " ".join(draw.choices(common, k=6)), "common") for i in range(3000)]
+    rows += [(9000 + i, " ".join(words), lang) for i, (lang, words) in enumerate(rare.items())]
+    filters = train_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=100)
+    found = predict_language(documents(spark, [" ".join(words[::-1]) for words in rare.values()]), filters).sort("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == list(rare) and all(r["score"] > 0.5 for r in found)
+
+
 def test_toxicity_holds_on_unseen_documents(spark):
     """The marked words are stand-ins made up for the test."""
     def row(i):
