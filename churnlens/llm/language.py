@@ -1,9 +1,9 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-One table of slots serves all languages: a slot holds a bit for each. An n-gram of a language sets
-that language's bit in a few slots, so one lookup of the same slots returns every language that
-contains the n-gram. The share of a text's n-grams that each language contains, less what chance
-would give in a filter as full as that language's, decides.
+One table of slots serves all languages: a slot holds a bit for each, in as many 64-bit masks as
+they need. An n-gram of a language sets that language's bit in a few slots, so one lookup of the
+same slots returns every language that contains the n-gram. The share of a text's n-grams that each
+language contains, less what chance would give in a filter as full as that language's, decides.
 """
 
 from __future__ import annotations
@@ -15,14 +15,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 20
 HASHES = 3
 GRAM = 4
-MAX_LANGUAGES = 63
+BITS = np.int64(1) << np.arange(64)
 CHUNK = 1 << 20
+#: N-grams of a language that count as few.
+FEW = 100_000
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -35,9 +37,9 @@ class LanguageFilters:
     by_chance: np.ndarray
 
     def table(self) -> np.ndarray:
-        """The languages' bits by slot."""
-        table = np.zeros(SLOTS, np.int64)
-        table[self.slots] = self.masks
+        """The languages' bits by slot, a row for every 64 languages."""
+        table = np.zeros((len(self.masks), SLOTS), np.int64)
+        table[:, self.slots] = self.masks
         return table
 
 
@@ -69,14 +71,13 @@ def train_language(docs: DataFrame, max_documents: int = 20_000, least_share: fl
 
     Every language is learnt, however rare. Counts n-grams in all rows of a language, or in about
     ``max_documents`` of them, chosen by a hash, if it has more. A language contains an n-gram if it
-    is at least ``least_share`` as frequent there as in all languages together, so that a few wrong
-    labels or quotations don't blur the filters. The driver gets the slots in use, whose number is
-    fixed, and never texts or n-grams."""
+    is at least ``least_share`` as frequent there as in the language that has it most, so that a few
+    wrong labels or quotations don't blur the filters. A language of few texts says little about how
+    frequent an n-gram is, so it hardly takes any from others. The driver gets the slots in use, whose
+    number is fixed, and never texts or n-grams."""
     labelled = docs.where("lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).sort("lang").collect()}
     languages = list(sizes)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; filters hold {MAX_LANGUAGES}")
     place = {lang: i for i, lang in enumerate(languages)}
     shares = docs.sparkSession.createDataFrame([(lang, max_documents / n) for lang, n in sizes.items()], "lang string, taken double")
     drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
@@ -93,21 +94,29 @@ def train_language(docs: DataFrame, max_documents: int = 20_000, least_share: fl
     counted = rows.select("text", "lang").mapInPandas(count, "gram long, lang int, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
     counted = counted.persist()
     totals = {r["lang"]: r["n"] for r in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    share = F.col("n") / F.element_at(F.create_map(*[F.lit(x) for pair in totals.items() for x in pair]), F.col("lang")) if totals else F.lit(0.0)
-    shares = counted.select("gram", "lang", share.alias("share"))
-    by_gram = shares.groupBy("gram").agg(F.sum("share").alias("all"), F.collect_list(F.struct("lang", "share")).alias("own"))
-    masks = by_gram.select("gram", F.aggregate(F.filter("own", lambda x: x["share"] >= least_share * F.col("all")), F.lit(0).cast("long"),
-                                               lambda mask, x: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["lang"]))).alias("mask"))
+    total = F.array(*[F.lit(float(totals.get(i, 1))) for i in range(max(1, len(languages)))])
+    shares = counted.select("gram", "lang", (F.col("n") / F.get(total, F.col("lang"))).alias("share"),
+                            (F.col("n") / (F.get(total, F.col("lang")) + FEW)).alias("sure"))
+    by_gram = shares.groupBy("gram").agg(F.max("sure").alias("most"), F.collect_list(F.struct("lang", "share")).alias("own"))
+
+    def mask(first: int) -> Column:
+        """The bits of the 64 languages from ``first`` on that contain the n-gram."""
+        own = F.filter("own", lambda x: x["lang"].between(first, first + 63) & (x["share"] >= least_share * F.col("most")))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["lang"] - first)))
+
+    columns = [f"mask{first}" for first in range(0, max(1, len(languages)), 64)]
+    masks = by_gram.select("gram", *[mask(64 * i).alias(name) for i, name in enumerate(columns)])
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for slots in _slots(batch["gram"].to_numpy().view(np.uint64)):
-                yield pd.DataFrame({"slot": slots, "mask": batch["mask"]})
+                yield pd.DataFrame({"slot": slots, **{name: batch[name] for name in columns}})
 
-    found = masks.mapInPandas(spread, "slot long, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas()
+    found = (masks.mapInPandas(spread, ", ".join(f"{name} long" for name in ["slot", *columns]))
+             .groupBy("slot").agg(*[F.bit_or(name).alias(name) for name in columns]).toPandas())
     counted.unpersist()
-    bits = found["mask"].to_numpy(np.int64)
-    full = np.array([(bits >> i & 1).sum() / SLOTS for i in range(len(languages))])
+    bits = np.ascontiguousarray(found[columns].to_numpy(np.int64).T)
+    full = np.array([np.count_nonzero(bits[i // 64] & BITS[i % 64]) / SLOTS for i in range(len(languages))])
     return LanguageFilters(languages, found["slot"].to_numpy(np.int64), bits, full ** HASHES)
 
 
@@ -116,10 +125,11 @@ def identify(letters: str, table: np.ndarray, by_chance: np.ndarray) -> np.ndarr
     hits, n = np.zeros(len(by_chance)), 0
     for grams in _grams(letters):
         first, *others = _slots(grams)
-        masks = table[first]
-        for slots in others:
-            masks = masks & table[slots]
-        hits += [np.count_nonzero(masks & (1 << i)) for i in range(len(by_chance))]
+        for at, part in zip(range(0, len(hits), 64), table):
+            masks = part[first]
+            for slots in others:
+                masks &= part[slots]
+            hits[at:at + 64] += [np.count_nonzero(masks & bit) for bit in BITS[:len(hits) - at]]
         n += len(grams)
     return np.clip((hits / n - by_chance) / (1 - by_chance), 0, 1)
 

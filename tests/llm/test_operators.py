@@ -254,6 +254,15 @@ def test_rare_languages_are_learnt_from_large_tables(spark):
     assert [r["lang_pred"] for r in found] == list(rare) and all(r["score"] > 0.5 for r in found)
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    shared = made_up_language(0, 8)
+    words = {f"l{i:03}": made_up_language(i, 8) for i in range(1, 131)}
+    rows = [(i, " ".join(own + shared), lang) for i, (lang, own) in enumerate(words.items())]
+    filters = train_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = predict_language(documents(spark, [" ".join(shared + own[::-1]) for own in words.values()]), filters).sort("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == list(words) and all(r["score"] > 0.8 for r in found)
+
+
 def test_toxicity_holds_on_unseen_documents(spark):
     """The marked words are stand-ins made up for the test."""
     def row(i):
