@@ -86,6 +86,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> Dat
     id count for words, not as items. Empty tables are fine on either side."""
     found = _hits(with_key(docs.select("doc_id", "text")), benchmark, span)
     ids = F.coalesce("items", F.array().cast("array<string>"))
+    found = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return found.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                         F.size(ids).cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", F.array_sort(ids)), 256).alias("items_sha256"),
@@ -97,11 +98,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, span: int) -> DataFrame:
     items = stored(benchmark.select("item_id", _words(lower("text")).alias("words")).where(F.size("words") > 0).distinct())
     spans = [r[0] for r in items.select(F.least(F.size("words"), F.lit(span))).distinct().collect()]
 
-    # One scan counts every document's words and looks for markers among them.
+    # One scan counts every document's words and looks for markers among them. Rows with equal id and
+    # text are one document; its first pairs tell how many they are.
     words = docs.select("doc_id", *KEY, _words("text").alias("words"))
-    counted = stored(words.select("doc_id", *KEY, F.size("words").cast("long").alias("n_words"), F.explode_outer(_pairs("words", 1 in spans)).alias("x"))
+    counted = stored(words.select("doc_id", *KEY, F.size("words").cast("long").alias("n_words"), F.posexplode_outer(_pairs("words", 1 in spans)).alias("place", "x"))
                      .join(_markers(items, span), (F.lower("x.word") == F.col("marker")) & (F.lower("x.next") == F.col("marker_next")), "left")
-                     .groupBy("doc_id", *KEY, "n_words").agg(F.count("marker").alias("markers")))
+                     .groupBy("doc_id", *KEY, "n_words").agg(F.count("marker").alias("markers"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies")))
     maybe = (docs.join(counted.where("markers > 0").select(*KEY), KEY, "left_semi")
              .select(*KEY, _words(lower("text")).alias("words")))
 

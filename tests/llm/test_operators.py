@@ -119,6 +119,15 @@ def test_benchmark_hits_match_brute_force(spark):
     assert benchmark_hits(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_hits_keep_repeated_rows(spark):
+    docs = documents(spark, [*ODD[:-1], prose(12, 30)])
+    benchmark = spark.createDataFrame([(1, prose(12, 12)), (2, "one")], "item_id long, text string")
+    once = benchmark_hits(docs, benchmark).collect()
+    assert sum(r["contaminated"] for r in once) == 2
+    assert sorted(benchmark_hits(docs.union(docs).union(docs), benchmark).collect()) == sorted(once * 3)
+    assert benchmark_hits(docs.union(docs), benchmark.limit(0)).count() == 2 * len(once)
+
+
 def test_mix_reaches_its_targets_without_exceeding_copies(spark):
     draw = random.Random(2)
     rows = [(i, "w " * draw.choice([1, 5, 20, 90, 400]), draw.choice(["a", "b", "c", None])) for i in range(600)]
