@@ -9,6 +9,7 @@ from churnlens.llm.common import held_out
 from churnlens.llm.decontamination import benchmark_hits
 from churnlens.llm.embeddings import near_vectors
 from churnlens.llm.language import predict_language, train_language
+from churnlens.llm.licenses import scan_licenses
 from churnlens.llm.mixing import mix_sources
 from churnlens.llm.passages import drop_repeated_passages
 from churnlens.llm.quality import grade_quality, train_quality
@@ -88,3 +89,8 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_quality(_labelled(spark, tables_dir).withColumn("grade", grade))
     return grade_quality(_documents(spark, tables_dir), model).select(
         "doc_id", held_out().alias("held_out"), "expected_grade", "at_least", (F.get("at_least", F.lit(0)) >= 0.5).alias("keep"))
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licenses each document names, and where."""
+    return scan_licenses(_documents(spark, tables_dir))
