@@ -73,17 +73,12 @@ def coverage_spells(clean: DataFrame) -> DataFrame:
                     F.datediff("spell_end", "spell_start").alias("days"), "terms")
 
 
-def product_breadth_overlapping(clean: DataFrame) -> DataFrame:
-    """Histogram of customers by the most distinct products held on one day.
+def _held_changes(clean: DataFrame) -> DataFrame:
+    """Days on which a customer begins (+1) or stops (-1) to hold a product, as ``change``.
 
-    A sweep per (customer, product) over term starts (+1) and expiries (-1),
-    pre-summed per day, tells on which days the product is held (some term
-    open); the changes of that 0/1 indicator, summed per customer and day and
-    run along the days, give the number of products held each day. Both windows
-    hold one row per distinct event day of a customer (and product), whatever
-    the customer's size. Repeated copies of a row only add to the open count, so
-    the result is the same with or without them. Customers without a non-empty
-    term count with 0."""
+    A sweep per (customer, product) over term starts and expiries, pre-summed per day: the product is
+    held while some term is open. The window holds one row per distinct event day, whatever the
+    customer's size, and repeated copies of a row change nothing."""
     terms = (clean.where(F.col("expiry_date") > F.col("start_date"))
              .select("customer_id", "product", "start_date", "expiry_date"))
     events = terms.select("customer_id", "product", F.explode(F.array(
@@ -93,9 +88,17 @@ def product_breadth_overlapping(clean: DataFrame) -> DataFrame:
     per_product = events.groupBy("customer_id", "product", "day").agg(F.sum("delta").alias("delta"))
     w_p = Window.partitionBy("customer_id", "product").orderBy("day")
     held = (F.sum("delta").over(w_p.rowsBetween(Window.unboundedPreceding, 0)) > 0).cast("int")
-    changes = (per_product.withColumn("_held", held)
-               .withColumn("_change", F.col("_held") - F.coalesce(F.lag("_held").over(w_p), F.lit(0)))
-               .groupBy("customer_id", "day").agg(F.sum("_change").alias("_change")))
+    return (per_product.withColumn("_held", held)
+            .withColumn("change", F.col("_held") - F.coalesce(F.lag("_held").over(w_p), F.lit(0)))
+            .select("customer_id", "product", "day", "change"))
+
+
+def product_breadth_overlapping(clean: DataFrame) -> DataFrame:
+    """Histogram of customers by the most distinct products held on one day.
+
+    The changes of what a customer holds, summed per day and run along the days, give the number of
+    products held each day. Customers without a non-empty term count with 0."""
+    changes = _held_changes(clean).groupBy("customer_id", "day").agg(F.sum("change").alias("_change"))
     w_c = (Window.partitionBy("customer_id").orderBy("day")
            .rowsBetween(Window.unboundedPreceding, 0))
     daily = changes.select("customer_id", F.sum("_change").over(w_c).alias("held"))
@@ -105,6 +108,25 @@ def product_breadth_overlapping(clean: DataFrame) -> DataFrame:
     return per.groupBy("concurrent_products").agg(F.count(F.lit(1)).alias("n"))
 
 
+def product_overlap_days(clean: DataFrame) -> DataFrame:
+    """Per pair of products: customers who held both on one day, and for how many days in all.
+
+    A day counts once per customer and pair, however many terms cover it. Terms never meet each other:
+    the days on which a customer begins or stops to hold either product are run through in order, and
+    both are held between a day that leaves two and the next. A customer has at most one such row per
+    day and pair."""
+    changes = _held_changes(clean).where("change != 0")
+    other = changes.select("customer_id", F.col("product").alias("other")).distinct()
+    pairs = (changes.join(other, "customer_id").where("product != other")
+             .groupBy("customer_id", F.least("product", "other").alias("product_a"), F.greatest("product", "other").alias("product_b"), "day")
+             .agg(F.sum("change").alias("change")))
+    days = Window.partitionBy("customer_id", "product_a", "product_b").orderBy("day")
+    both = F.sum("change").over(days.rowsBetween(Window.unboundedPreceding, 0)) == 2
+    held = pairs.select("customer_id", "product_a", "product_b", both.alias("both"), F.datediff(F.lead("day").over(days), "day").alias("days"))
+    return (held.where("both").groupBy("customer_id", "product_a", "product_b").agg(F.sum("days").alias("days"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"), F.sum("days").alias("overlap_days")))
+
+
 def _in_force_months(clean: DataFrame, extra: list[str]) -> DataFrame:
     """Distinct (customer, subscription, extra..., month index) for active rows in
     force on the month's first day (``start_date <= day < expiry_date``)."""
@@ -425,3 +447,12 @@ LEFT JOIN (SELECT customer_id, CAST(count(*) AS BIGINT) AS winback_count,
                   avg(days_to_winback) AS avg_days_to_winback
            FROM inferred WHERE winback_flag GROUP BY customer_id) AS w ON w.customer_id = c.customer_id
 """, _INFERRED_CTE)
+
+PRODUCT_OVERLAP_DAYS_SQL = with_clean("""
+SELECT a.product AS product_a, b.product AS product_b, CAST(count(DISTINCT a.customer_id) AS BIGINT) AS customers,
+       CAST(count(*) AS BIGINT) AS overlap_days
+FROM held a JOIN held b ON a.customer_id = b.customer_id AND a.day = b.day AND a.product < b.product
+GROUP BY ALL
+""", """held AS (
+  SELECT DISTINCT customer_id, product, unnest(generate_series(start_date, expiry_date - 1, INTERVAL 1 DAY)) AS day
+  FROM clean WHERE expiry_date > start_date)""")

@@ -11,15 +11,18 @@ the way to the scan. Jobs that must store tables write them under
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import (cohorts, coverage, gaps, identities, lifecycle, quality, saves, snapshot,
-                                 usage, winback)
+from churnlens.functions import utc_date
+from churnlens.operators import (cohorts, coverage, gaps, identities, lapses, lifecycle, quality, saves, snapshot,
+                                 usage, viewing, winback)
 from churnlens.sources import changes as changes_src
 from churnlens.sources import ledger as ledger_src
 from churnlens.sources.sessions import clean_sessions
-from churnlens.sources.tables import output_root, read_table, write_table
+from churnlens.sources.tables import checkpoint_folder, output_root, read_table, write_table
 
 
 # Inputs ----------------------------------------------------------------------
@@ -149,6 +152,10 @@ def retention_by_channel(spark, tables_dir):
     return snapshot.retention_by_channel(valid(spark, tables_dir))
 
 
+def retention_cube(spark, tables_dir):
+    return snapshot.retention_cube(valid(spark, tables_dir))
+
+
 # Cohorts ---------------------------------------------------------------------
 
 def customer_cohort(spark, tables_dir):
@@ -226,6 +233,10 @@ def coverage_spells(spark, tables_dir):
     return coverage.coverage_spells(clean(spark, tables_dir))
 
 
+def product_overlap_days(spark, tables_dir):
+    return coverage.product_overlap_days(valid(spark, tables_dir))
+
+
 def product_breadth_overlapping(spark, tables_dir):
     return coverage.product_breadth_overlapping(valid(spark, tables_dir))
 
@@ -458,14 +469,31 @@ def change_arrival_lag(spark, tables_dir):
     return quality.change_arrival_lag(change_feed(spark, tables_dir))
 
 
+# Viewing ---------------------------------------------------------------------
+
+def viewing_sittings(spark, tables_dir):
+    return viewing.viewing_sittings(sessions(spark, tables_dir))
+
+
+def audience_overlap(spark, tables_dir):
+    """Viewers are counted once whatever their sessions, so copies are kept and nothing is shuffled but sketches."""
+    return viewing.audience_overlap(read_table(spark, tables_dir, "viewing_sessions").select(
+        F.col("customer_id").cast("long"), "product", utc_date("started_at").alias("session_date")))
+
+
+def viewing_length_quantiles(spark, tables_dir, first_day: dt.date = dt.date(2026, 1, 1), last_day: dt.date = dt.date(2026, 12, 31)):
+    """Store a summary per day and product, and answer from that. ``viewing.length_quantiles`` answers
+    for other days from the stored table, without the sessions."""
+    daily = write_table(viewing.daily_lengths(sessions(spark, tables_dir)), f"{output_root(spark, tables_dir)}/daily_viewing_lengths")
+    return viewing.length_quantiles(daily, first_day, last_day)
+
+
 # Models ----------------------------------------------------------------------
 
 def churn_risk_model(spark, tables_dir):
     """Train the churn model on ended terms and score every active customer.
-    The feature table is checkpointed in the session's checkpoint folder (one
-    under the output root only when the session names none)."""
+    The feature table is checkpointed in the session's checkpoint folder."""
     from churnlens.operators import model
-    from churnlens.streaming.state import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark, f"{output_root(spark, tables_dir)}/_spark_checkpoints")
+    checkpoint_folder(spark)
     return model.churn_risk_scores(clean(spark, tables_dir), sessions(spark, tables_dir),
                                    accounts(spark, tables_dir), read_table(spark, tables_dir, "payments"))

@@ -36,10 +36,12 @@ def output_root(spark: SparkSession, tables_dir: str) -> str:
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, ``spark.checkpoint.dir``, which all executors share. Only a
-    session without that setting gets a folder in its warehouse."""
+    local session may go without that setting; it gets a folder in its warehouse."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
         named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     return context.getCheckpointDir()
 

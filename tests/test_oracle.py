@@ -6,8 +6,8 @@ import os
 import duckdb
 import pytest
 
-from churnlens.operators import (cohorts, coverage, gaps, identities, lifecycle, quality, saves, snapshot, usage,
-                                 winback)
+from churnlens.operators import (cohorts, coverage, gaps, identities, lapses, lifecycle, quality, saves, snapshot, usage,
+                                 viewing, winback)
 from churnlens.plans import jobs
 from churnlens.sources import changes, ledger, sessions
 
@@ -92,6 +92,12 @@ CASES = {
     "term_usage": (jobs.term_usage, usage.TERM_USAGE_SQL),
     "usage_before_churn": (jobs.usage_before_churn, usage.USAGE_BEFORE_CHURN_SQL),
     "top_viewers": (jobs.top_viewers, usage.TOP_VIEWERS_SQL),
+    "retention_cube": (jobs.retention_cube, snapshot.RETENTION_CUBE_SQL),
+    "product_overlap_days": (jobs.product_overlap_days, coverage.PRODUCT_OVERLAP_DAYS_SQL),
+    "viewing_sittings": (jobs.viewing_sittings, viewing.VIEWING_SITTINGS_SQL),
+    "audience_overlap": (jobs.audience_overlap, viewing.AUDIENCE_OVERLAP_SQL),
+    "viewing_length_quantiles": (jobs.viewing_length_quantiles, viewing.VIEWING_LENGTH_QUANTILES_SQL),
+    "renewal_alerts": (lambda spark, folder: lapses.renewal_alerts(jobs.clean(spark, folder)), lapses.RENEWAL_ALERTS_SQL),
     "latest_version_conflicts": (jobs.latest_version_conflicts, quality.LATEST_VERSION_CONFLICTS_SQL),
     "sessions_outside_term": (jobs.sessions_outside_term, quality.SESSIONS_OUTSIDE_TERM_SQL),
     "account_reconciliation": (jobs.account_reconciliation, quality.ACCOUNT_RECONCILIATION_SQL),

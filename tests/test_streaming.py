@@ -7,11 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import snapshot, usage, winback
+from churnlens.operators import lapses, snapshot, usage, winback
 from churnlens.plans import jobs
 from churnlens.sources import changes as changes_src
 from churnlens.streaming import jobs as streams
-from churnlens.streaming.state import BucketedTable
+from churnlens.streaming.state import StreamState
 
 STREAMED = {"subscription_ledger": "loaded_at", "ledger_changes": "received_at",
             "viewing_sessions": "started_at"}
@@ -66,6 +66,7 @@ def test_streams_survive_restart_and_replay(spark, deliveries):
         "churns": lambda: streams.stream_daily_churns(spark, root, max_files_per_trigger=2),
         "hourly": lambda: streams.stream_viewing_minutes_hourly(spark, root, max_files_per_trigger=2),
         "latency": lambda: streams.stream_winback_latency(spark, root, max_files_per_trigger=2),
+        "alerts": lambda: streams.stream_renewal_alerts(spark, root, max_files_per_trigger=2),
     }
     for run in runs.values():
         run()
@@ -86,6 +87,8 @@ def test_streams_survive_restart_and_replay(spark, deliveries):
     lat_cols = ["churn_row_seq", "rejoin_row_seq", "customer_id", "churn_date", "rejoin_date",
                 "days_to_winback"]
     assert _sorted(got["latency"], lat_cols) == _sorted(winback.winback_latency(clean), lat_cols)
+    exp_alerts = lapses.renewal_alerts(clean)
+    assert _sorted(got["alerts"], exp_alerts.columns) == _sorted(exp_alerts, exp_alerts.columns)
 
 
 def test_change_stream_survives_restart_and_replay(spark, change_deliveries):
@@ -122,25 +125,86 @@ def test_stream_homes_are_separate_per_dataset(spark, sf001, deliveries):
     assert os.path.basename(output_root(spark, sf001)).startswith("sf0.001-")
 
 
-@pytest.mark.parametrize("stop_at", [1, 2, 3])
-def test_change_stream_survives_a_stop_at_any_write(spark, sf001, monkeypatch, stop_at):
-    """The stream ends after the first writes of a batch and is started again."""
+BATCH_RESULTS = {
+    streams.stream_retention_kpi: lambda clean, sessions, feed: snapshot.retention_kpi(clean),
+    streams.stream_daily_churns: lambda clean, sessions, feed: winback.daily_churns(clean),
+    streams.stream_viewing_minutes_hourly: lambda clean, sessions, feed: usage.hourly_viewing(sessions),
+    streams.stream_winback_latency: lambda clean, sessions, feed: winback.winback_latency(clean),
+    streams.stream_renewal_alerts: lambda clean, sessions, feed: lapses.renewal_alerts(clean),
+    streams.stream_apply_ledger_changes: lambda clean, sessions, feed: changes_src.apply_changes(clean, feed),
+}
+
+
+@pytest.mark.parametrize("stream", BATCH_RESULTS, ids=lambda s: s.__name__)
+def test_streams_survive_a_stop_inside_every_write(spark, sf001, monkeypatch, stream):
+    """The stream ends again and again: halfway through each write of a batch, and halfway through the
+    file that makes the batch count. Each new start gets one write further."""
     root = tempfile.mkdtemp(prefix="churnlens-stop-")
-    for name in ["subscription_ledger", "ledger_changes"]:
+    for name in [*STREAMED, *STATIC]:
         os.symlink(f"{sf001}/{name}.parquet", f"{root}/{name}.parquet")
-    replace, writes = BucketedTable.replace, []
+    write, switch = StreamState.write, StreamState._switch
+    left = {}
 
-    def stopping(table, rows, buckets):
-        replace(table, rows, buckets)
-        writes.append(table.path)
-        if len(writes) == stop_at:
+    def stopping_write(state, name, rows, replaced=None):
+        if left["writes"] == 0:
+            write(state, name, rows.limit(3))
             raise RuntimeError("stopped")
-
-    monkeypatch.setattr(BucketedTable, "replace", stopping)
-    with pytest.raises(Exception, match="stopped"):
-        streams.stream_apply_ledger_changes(spark, root)
+        left["writes"] -= 1
+        write(state, name, rows, replaced)
+
+    def stopping_switch(state, to):
+        if left["writes"] == 0:
+            # What Spark leaves behind when it stops after clearing the old file.
+            os.makedirs(f"{state.home.removeprefix('file:')}/commits/{(to['number'] + 1) % 2}", exist_ok=True)
+            spark.range(0).selectExpr("'' AS value").write.mode("overwrite").text(f"{state.home}/commits/{(to['number'] + 1) % 2}")
+            raise RuntimeError("stopped")
+        switch(state, to)
+
+    monkeypatch.setattr(StreamState, "write", stopping_write)
+    monkeypatch.setattr(StreamState, "_switch", stopping_switch)
+    stops = 0
+    while True:
+        left["writes"] = stops
+        try:
+            got = stream(spark, root)
+            break
+        except Exception as error:
+            assert "stopped" in str(error)
+            stops += 1
+    assert stops > 1
     monkeypatch.undo()
-    got = streams.stream_apply_ledger_changes(spark, root)
-    exp = changes_src.apply_changes(jobs.clean(spark, root), jobs.change_feed(spark, root))
-    cols = changes_src.CURRENT_COLUMNS
-    assert sorted(map(str, _rows(got, cols))) == sorted(map(str, _rows(exp, cols)))
+    exp = BATCH_RESULTS[stream](jobs.clean(spark, root), jobs.sessions(spark, root), jobs.change_feed(spark, root))
+    assert sorted(map(str, _rows(got, got.columns))) == sorted(map(str, _rows(exp, got.columns)))
+
+
+def test_state_survives_merges_and_resizes_its_buckets(spark, scratch):
+    from churnlens.streaming.state import Keyed
+    table = {"t": Keyed("id bigint, owner bigint, value string", ("id", "owner"), ("owner",))}
+    home = f"{scratch}/merged-state"
+    want = {}
+    for batch in range(9):
+        state = StreamState(spark, home, table, merge_every=3, bucket_rows=20)
+        rows = [(i, i % 7 or None, f"{batch}") for i in range(batch * 5, batch * 5 + 20)]
+        gone = [(batch * 5 + 1, (batch * 5 + 1) % 7 or None), (batch * 5 - 2, (batch * 5 - 2) % 7 or None)]
+        state.write("t", spark.createDataFrame(rows[2:], "id long, owner long, value string"),
+                    replaced=spark.createDataFrame(gone, "id long, owner long"))
+        for i, owner in gone:
+            want.pop(i, None)
+        want |= {i: (i, owner, v) for i, owner, v in rows[2:]}
+        assert sorted(map(str, map(tuple, state.read("t").collect()))) == sorted(map(str, want.values()))
+        state.commit()
+    assert state.current["buckets"]["t"] > 1
+    some = spark.createDataFrame([(3,), (None,)], "owner int")
+    assert sorted(r["id"] for r in state.read("t", some).collect()) == sorted(i for i, owner, _ in want.values() if owner in (3, None))
+
+
+def test_a_lapse_ends_with_the_next_term_in_time(spark):
+    day = lambda text: __import__("datetime").date.fromisoformat(text)
+    terms = [(1, "2024-01-01", "2024-02-01", True), (1, "2024-02-04", "2024-03-01", False),  # renewed on the third day
+             (2, "2024-01-01", "2024-02-01", False), (2, "2024-02-05", "2024-03-01", False),  # a day too late
+             (3, "2024-01-01", "2024-06-01", False), (3, "2024-02-01", "2024-03-01", True),  # nested in a longer one
+             (4, "2024-01-01", "2024-01-01", True), (4, "2024-02-01", "2024-01-01", True)]  # hold no day
+    rows = spark.createDataFrame([(c, day(a), day(b), churned) for c, a, b, churned in terms],
+                                 "customer_id long, start_date date, expiry_date date, churned boolean")
+    found = {(r["customer_id"], str(r["expired_on"]), r["churned"]) for r in lapses.lapses(rows).collect()}
+    assert found == {(1, "2024-03-01", False), (2, "2024-02-01", False), (2, "2024-03-01", False), (3, "2024-06-01", False)}
