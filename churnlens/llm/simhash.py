@@ -20,11 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.common import KEY, with_key
 from churnlens.operators.components import connected_components
 from churnlens.sources.tables import stored
 
 SEED = 42
 CHUNK = 1 << 16
+VISITORS = 10_000  # fingerprints per task
 BLOCK_BITS, RADIUS = 23, 3
 GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, which generates the Golay code
 
@@ -50,15 +52,15 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and the fingerprint of ``text`` as a long, one row per document."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, names: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``names`` and the fingerprint of ``text`` as a long, one row per document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fp"])
+            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.int64())], [*names, "fp"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, f"doc_id {kind}, fp bigint")
+    kinds = [f"{name} {docs.schema[name].dataType.simpleString()}" for name in names]
+    return docs.select(F.col("text").cast("binary").alias("text"), *names).mapInArrow(run, ", ".join([*kinds, "fp bigint"]))
 
 
 def _remainder(value: np.ndarray) -> np.ndarray:
@@ -104,13 +106,20 @@ def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
                     [pa.array(np.concatenate(to), pa.int32()), pa.array(np.repeat(own, sizes)), pa.array(first)],
                     ["anchor", "fp", "home"])
 
-    visits = prints.select("fp").distinct().mapInArrow(visit, "anchor int, fp bigint, home boolean")
+    # A fingerprint makes many visits, so the work is spread by rows, not by their small size.
+    different = stored(prints.select("fp").distinct())
+    visits = different.repartition(max(1, different.count() // VISITORS)).mapInArrow(visit, "anchor int, fp bigint, home boolean")
     residents = visits.where("home").select("anchor", F.col("fp").alias("a"))
     return (residents.join(visits.select("anchor", F.col("fp").alias("b")), "anchor")
             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b"))
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fp`` and ``root``, the least fingerprint of its group, for fingerprints that are not it themselves."""
+    return connected_components(near_pairs(prints, max_bits)).select(F.col("node").alias("fp"), "root")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id``, ``fingerprint`` as 16 hex digits and
     ``component_id``, the smallest id that links of at most ``max_bits`` bits reach.
@@ -120,8 +129,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     group. A null id never names a group unless all ids of the group are null. Equal
     fingerprints are compared once, however many documents share them."""
     prints = stored(fingerprints(docs, shingle_words))
-    roots = connected_components(near_pairs(prints, max_bits)).select(F.col("node").alias("fp"), "root")
-    classes = (prints.groupBy("fp").agg(F.min("doc_id").alias("least")).join(roots, "fp", "left")
+    classes = (prints.groupBy("fp").agg(F.min("doc_id").alias("least")).join(_groups(prints, max_bits), "fp", "left")
                .withColumn("root", F.coalesce("root", "fp")))
     groups = classes.groupBy("root").agg(F.min("least").alias("component_id"))
     return (prints.join(classes.join(groups, "root").select("fp", "component_id"), "fp")
@@ -129,11 +137,14 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
-
-    Columns stay as they are. Of rows that repeat that id one stays. Rows with a null id stay,
-    because nothing names them."""
-    kept = (simhash_groups(docs, shingle_words, max_bits).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("__id")).distinct())
-    named = docs.join(kept, F.col("doc_id") == F.col("__id"), "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where(F.col("doc_id").isNull()))
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id, null ids
+    last; of different texts with that id, one by hash.
+
+    Columns stay as they are. Documents that share an id but not a group all stay. Of repeated rows
+    one stays."""
+    keyed = with_key(docs)
+    prints = stored(fingerprints(keyed, shingle_words, ("doc_id", *KEY)))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)).alias("first")
+    kept = (prints.groupBy("fp").agg(first).join(_groups(prints, max_bits), "fp", "left")
+            .groupBy(F.coalesce("root", "fp").alias("root")).agg(F.min("first").alias("first")).select("first.*"))
+    return keyed.join(kept.select(*KEY), KEY, "left_semi").dropDuplicates(KEY).select(*docs.columns)

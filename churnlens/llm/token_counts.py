@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What counts as white space in that pattern, very many in a row.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{100000,}")
 SECTION = "struct<section:int,first_char:bigint,n_tokens:bigint>"
 
 
@@ -26,9 +29,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def token_starts(text: str, encoding: tiktoken.Encoding, sizes: np.ndarray) -> np.ndarray:
+def encode(text: str, encoding: tiktoken.Encoding, whole: tiktoken.Encoding) -> list[int]:
+    """The tokens of ``text``. White space by the hundred thousand is too much for the pattern that cuts
+    texts into pieces, so it is cut here, by the same rule: all of it but the last character, which
+    belongs to the word that follows. ``whole`` encodes such a piece."""
+    tokens, at = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() if blank.end() == len(text) else blank.end() - 1
+        tokens += encoding.encode_ordinary(text[at:blank.start()]) + whole.encode_ordinary(text[blank.start():end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
+def token_starts(text: str, tokens: list[int], sizes: np.ndarray) -> np.ndarray:
     """The character in which each token begins."""
-    tokens = np.array(encoding.encode_ordinary(text), np.int64)
+    tokens = np.array(tokens, np.int64)
     data = np.frombuffer(text.encode(), np.uint8)
     character = np.cumsum((data & 0xC0) != 0x80) - 1
     return character[np.cumsum(sizes[tokens]) - sizes[tokens]]
@@ -55,7 +70,8 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding, whole = [tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                           for pattern in (SPLIT, r"(?s:.+)")]
         sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             sizes[rank] = len(token)
@@ -66,7 +82,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 own = []
                 if text:
                     starts = section_starts(text)
-                    tokens = token_starts(text, encoding, sizes)
+                    tokens = token_starts(text, encode(text, encoding, whole), sizes)
                     counts = np.bincount(np.searchsorted(starts, tokens, side="right") - 1, minlength=len(starts))
                     own = [{"section": i, "first_char": a, "n_tokens": n} for i, (a, n) in enumerate(zip(starts.tolist(), counts.tolist()))]
                 totals.append(sum(s["n_tokens"] for s in own))

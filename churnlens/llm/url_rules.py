@@ -30,7 +30,9 @@ def host_and_path(url: str | Column = "url") -> tuple[Column, Column]:
 
 
 def reversed_host(host: str | Column) -> Column:
-    """``www.example.org`` as ``org.example.www.`` with a separator below all other characters."""
+    """``www.example.org`` as ``org.example.www.`` with a separator below all other characters. A host that
+    holds this character itself gets two others for it."""
+    host = F.replace(F.replace(host, F.lit("\x01"), F.lit("\x01\x02")), F.lit("\x00"), F.lit("\x01\x01"))
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "\x00"), F.lit("\x00"))
 
 

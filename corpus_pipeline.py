@@ -54,10 +54,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the table ``documents`` of ``sf_dir``. Their tables lie in a new folder beside
-    the session's checkpoints, which all executors share."""
+    the session's checkpoints, which all executors share. A stage's table is emptied once the next one
+    stands, so that only the result takes up space."""
     docs = read_table(spark, sf_dir, "documents")
     folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        if number:
+            spark.createDataFrame([], docs.schema).write.mode("overwrite").parquet(f"{folder}/{number - 1}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

@@ -1,11 +1,14 @@
 """The training-data operators against brute-force versions, on small made-up rows."""
 
 import hashlib
+import os
 import random
 import re
 
+import corpus_pipeline
 import numpy as np
 import pytest
+import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from churnlens.llm.mixing import mix_sources, take_mix
 from churnlens.llm.passages import drop_repeated_passages, sentences
 from churnlens.llm.quality import fit_ordinal, grade_quality, train_quality
 from churnlens.llm.simhash import anchors, drop_near_duplicates, fingerprint, near_pairs, simhash_groups
-from churnlens.llm.token_counts import count_tokens
+from churnlens.llm.token_counts import SPLIT, count_tokens, read_ranks
 from churnlens.llm.toxicity import score_toxicity, train_toxicity
 from churnlens.llm.url_rules import judge_urls
 from churnlens.operators.components import connected_components
@@ -89,6 +92,28 @@ def test_near_duplicates_leave_one_document_per_group(spark):
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_documents_that_share_an_id_are_told_apart(spark):
+    shared, other = prose(21, 200), prose(22, 200)
+    rows = [(1, shared), (1, other), (2, prose(23, 200)), (3, shared), (None, prose(24, 200)), (None, other), (2, prose(23, 200))]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, "x", 1, 1) for i, t in rows], DOCS)
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in drop_near_duplicates(docs).collect())
+    assert kept == sorted([(1, shared), (1, other), (2, prose(23, 200)), (0, prose(24, 200))])
+
+
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
+    passage = prose(40, 30)
+    texts = {i: prose(100 + i, 80) for i in range(60)}
+    rows = [(i, t) for i, t in texts.items()]
+    rows += [(5, prose(300, 80)), (70, texts[7]), (71, f"{prose(301, 40)} {passage}"), (72, None), (73, "?!")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("b1", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # One source alone gets what it has: every document that is left once.
+    assert sorted(r["doc_id"] for r in mix) == sorted([*texts, 5]) and {r["copies"] for r in mix} == {1}
+    assert {r["text"] for r in mix} == {*texts.values(), prose(300, 80)}
+
+
 def test_benchmark_hits_match_brute_force(spark):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     split = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -225,6 +250,16 @@ def test_url_rules_match_brute_force(spark):
     assert judge_urls(pages, table.limit(0)).where("rule is null").count() == len(urls)
 
 
+def test_url_rules_take_odd_hosts_and_repeated_rows(spark):
+    urls = ["http://example\x00x.org/a", "http://x\x00.example.org/a", "http://\x01\x01.org/", "http://" + "a." * 5_000 + "example.org/" + "b" * 90_000]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)] * 2, "page_id long, url string")
+    table = spark.createDataFrame([("example.org", "/", "block"), ("example.org", "/", "allow"), ("example.org", "/", "block"), ("\x00.org", "/", "block")],
+                                  "host string, path string, verdict string")
+    found = sorted((r["page_id"], r["rule"], r["verdict"]) for r in judge_urls(pages, table, otherwise="none").collect() if r["rule"])
+    # Of equal rules the first verdict by name counts.
+    assert found == [(i, "example.org/", "allow") for i in (1, 1, 3, 3)]
+
+
 def test_section_tokens_add_up_to_the_document(spark):
     texts = [*ODD[:-1], "First line.\nSecond, longer line.\n\n\nThird 漢字 line", "\n\nstart"]
     found = {r["doc_id"]: r for r in count_tokens(documents(spark, texts)).collect()}
@@ -233,6 +268,28 @@ def test_section_tokens_add_up_to_the_document(spark):
     assert [s["first_char"] for s in found[len(texts) - 2]["sections"]] == [0, 12, 35]
 
 
+def test_token_counts_match_a_plain_encoding(spark):
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoding = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    short = [*ODD[:-1], prose(31, 90), "One\n\ntwo, three.\n漢字 four\n"]
+    long = [ODD[-1], "x" + " " * 100_001 + "y\n" + "\n" * 120_000 + "z", "\u3000" * 100_000]
+    docs = documents(spark, short + long)
+    found = {r["doc_id"]: r for r in count_tokens(docs).collect()}
+    for i, text in enumerate(short):
+        data, at = (text or "").encode(), 0
+        counts = {m.end(): 0 for m in re.finditer("^|\n+", text or "") if m.end() < len(text)}
+        for token in encoding.encode_ordinary(text or ""):
+            counts[max(start for start in counts if start <= len(data[:at].decode(errors="ignore")))] += 1
+            at += len(encoding.decode_single_token_bytes(token))
+        assert {s["first_char"]: s["n_tokens"] for s in found[i]["sections"]} == counts
+    for i, text in enumerate(short + long):
+        assert found[i]["n_tokens"] == len(encoding.encode_ordinary(text or ""))
+    endless = documents(spark, ["a" + " " * 10_000_000 + "b"])
+    assert count_tokens(endless).first()["n_tokens"] > 5_000_000
+    assert sorted(map(str, count_tokens(docs.limit(5).union(docs.limit(5))).collect())) == sorted(map(str, count_tokens(docs.limit(5)).collect() * 2))
+    assert count_tokens(docs.limit(0)).count() == 0
+
+
 def test_languages_are_told_apart(spark):
     words = {"aa": "kalo mira tuna selo rika".split(), "bb": "strong width growth length thrust".split()}
     draw = random.Random(6)
