@@ -277,7 +277,7 @@ def test_token_counts_match_a_plain_encoding(spark):
     found = {r["doc_id"]: r for r in count_tokens(docs).collect()}
     for i, text in enumerate(short):
         data, at = (text or "").encode(), 0
-        counts = {m.end(): 0 for m in re.finditer("^|\n+", text or "") if m.end() < len(text)}
+        counts = {m.end(): 0 for m in re.finditer("^|\n+", text or "") if text and m.end() < len(text)}
         for token in encoding.encode_ordinary(text or ""):
             counts[max(start for start in counts if start <= len(data[:at].decode(errors="ignore")))] += 1
             at += len(encoding.decode_single_token_bytes(token))
