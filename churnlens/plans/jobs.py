@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import utc_date
-from churnlens.operators import (cohorts, coverage, gaps, identities, lapses, lifecycle, quality, saves, snapshot,
+from churnlens.operators import (cohorts, coverage, gaps, identities, lifecycle, lifetimes, payments, quality, saves, snapshot,
                                  usage, viewing, winback)
 from churnlens.sources import changes as changes_src
 from churnlens.sources import ledger as ledger_src
 from churnlens.sources.sessions import clean_sessions
 from churnlens.sources.tables import checkpoint_folder, output_root, read_table, write_table
+from churnlens.streaming.jobs import merge_changes, stored_ledger
 
 
 # Inputs ----------------------------------------------------------------------
@@ -89,12 +90,13 @@ def ingest_viewing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_ledger_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the change feed into the clean ledger and store the current ledger.
+    """Merge the change feed into the stored ledger and return it.
 
-    The result is a function of the clean ledger and the whole feed, so a rerun
-    rewrites the same rows (idempotent); replays cannot move a key's winner."""
-    current = changes_src.apply_changes(clean(spark, tables_dir), change_feed(spark, tables_dir))
-    return write_table(current, f"{output_root(spark, tables_dir)}/current_ledger")
+    The first run stores the clean ledger. Every run writes only the keys that have new changes, or
+    rows loaded since, so a rerun writes nothing and replays can't move a key's winner."""
+    state = stored_ledger(spark, tables_dir, f"{output_root(spark, tables_dir)}/current_ledger/v2")
+    merge_changes(state, change_feed(spark, tables_dir), loaded=clean(spark, tables_dir))
+    return state.read("ledger").select(*changes_src.CURRENT_COLUMNS)
 
 
 def ledger_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,6 +471,18 @@ def change_arrival_lag(spark, tables_dir):
     return quality.change_arrival_lag(change_feed(spark, tables_dir))
 
 
+def lifetime_by_state(spark, tables_dir, as_of: dt.date = dt.date(2026, 12, 31)):
+    return lifetimes.lifetime_by_state(valid(spark, tables_dir), as_of)
+
+
+def involuntary_churn(spark, tables_dir):
+    return payments.involuntary_churn(valid(spark, tables_dir), read_table(spark, tables_dir, "payments"))
+
+
+def billing_reconciliation(spark, tables_dir, as_of: dt.date = dt.date(2026, 12, 31)):
+    return payments.billing_reconciliation(valid(spark, tables_dir), read_table(spark, tables_dir, "payments"), as_of)
+
+
 # Viewing ---------------------------------------------------------------------
 
 def viewing_sittings(spark, tables_dir):

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from churnlens.operators import (cohorts, coverage, gaps, identities, lapses, lifecycle, quality, saves, snapshot, usage,
+from churnlens.operators import (cohorts, coverage, gaps, identities, lapses, lifecycle, lifetimes, payments, quality, saves, snapshot, usage,
                                  viewing, winback)
 from churnlens.plans import jobs
 from churnlens.sources import changes, ledger, sessions
@@ -92,6 +92,8 @@ CASES = {
     "term_usage": (jobs.term_usage, usage.TERM_USAGE_SQL),
     "usage_before_churn": (jobs.usage_before_churn, usage.USAGE_BEFORE_CHURN_SQL),
     "top_viewers": (jobs.top_viewers, usage.TOP_VIEWERS_SQL),
+    "involuntary_churn": (jobs.involuntary_churn, payments.INVOLUNTARY_CHURN_SQL),
+    "billing_reconciliation": (jobs.billing_reconciliation, payments.BILLING_RECONCILIATION_SQL),
     "retention_cube": (jobs.retention_cube, snapshot.RETENTION_CUBE_SQL),
     "product_overlap_days": (jobs.product_overlap_days, coverage.PRODUCT_OVERLAP_DAYS_SQL),
     "viewing_sittings": (jobs.viewing_sittings, viewing.VIEWING_SITTINGS_SQL),
@@ -105,7 +107,7 @@ CASES = {
     "change_arrival_lag": (jobs.change_arrival_lag, quality.CHANGE_ARRIVAL_LAG_SQL),
 }
 
-TABLES = ["subscription_ledger", "ledger_changes", "viewing_sessions", "accounts", "product_catalog",
+TABLES = ["subscription_ledger", "ledger_changes", "viewing_sessions", "accounts", "payments", "product_catalog",
           "offer_terms"]
 
 
@@ -147,3 +149,36 @@ def test_job_matches_reference_sql(spark, folder, name):
     expected = cur.fetchall()
     assert df.columns == [d[0] for d in cur.description]
     assert _canon(got) == _canon(expected)
+
+
+def test_lifetimes_match_a_walk_through_the_moves(spark, folder):
+    """The expected months of every state, summed up month by month from moves that DuckDB counts."""
+    found = jobs.lifetime_by_state(spark, folder).collect()
+    moves = {}
+    for product, offer, *to, n in _duck(folder).execute(lifetimes.MONTHLY_MOVES_SQL).fetchall():
+        moves.setdefault((product, offer), {})[tuple(to) if to[0] else None] = n
+    assert {(r["product"], r["offer_period"]): r["customer_months"] for r in found} == {s: sum(m.values()) for s, m in moves.items()}
+    here = {s: {s: 1.0} for s in moves}
+    months = dict.fromkeys(moves, 0.0)
+    for _ in range(3000):
+        for start, chances in here.items():
+            months[start] += sum(chances.values())
+            after = {}
+            for state, chance in chances.items():
+                for to, n in moves.get(state, {}).items():
+                    if to:
+                        after[to] = after.get(to, 0) + chance * n / sum(moves[state].values())
+            here[start] = after
+    for r in found:
+        start = (r["product"], r["offer_period"])
+        if r["expected_months"] is None:
+            assert sum(here[start].values()) > 1e-9 or any(to and to not in moves for m in moves.values() for to in m)
+        else:
+            assert r["expected_months"] == pytest.approx(months[start], rel=1e-6)
+
+
+def test_lifetime_of_a_simple_chain():
+    import numpy as np
+    # Left for away in half its moves; to the first in half, else away; never left.
+    steps = lifetimes.expected_steps(np.array([[1, 0, 0], [1, 0, 0], [0, 0, 4]]), np.array([1, 1, 0]))
+    assert steps[:2] == pytest.approx([2, 2]) and np.isnan(steps[2])
