@@ -173,17 +173,17 @@ def test_mdy_helper_round_trips():
 
 def test_version_order_changes_previous_row(spark):
     from churnlens.operators import lifecycle
-    from samples import sample_b
-    clean = clean_ledger(sample_b(spark))
+    from samples import sample
+    clean = clean_ledger(sample(spark))
     by_start = {r.row_seq: r.prev_product for r in lifecycle.product_changes(clean).collect()}
     by_version = {r.row_seq: r.prev_product
                   for r in lifecycle.product_changes(clean, by_version=True).collect()}
-    # Rows 12 and 13 start on the same day; version 1 (row 13) comes first by version.
-    assert by_start[13] == "base" and by_start[12] is None
-    assert by_version[12] == "base" and by_version[13] is None
-    # By version, rows 14 and 20 also directly follow a churned row of their customer.
+    # Rows 10 and 11 start on the same day; version 1 (row 11) comes first by version.
+    assert by_start[11] == "base" and by_start[10] is None
+    assert by_version[10] == "base" and by_version[11] is None
+    # By version, row 9 also directly follows a churned row of its customer.
     flags = winback.flag_labelled_winbacks(clean, by_version=True).where("winback_flag")
-    assert sorted(r.row_seq for r in flags.collect()) == [14, 17, 20]
+    assert sorted(r.row_seq for r in flags.collect()) == [4, 9]
 
 
 def test_load_ledger_orders_rows_that_have_no_load_positions(spark):

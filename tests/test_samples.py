@@ -1,194 +1,134 @@
-"""Golden values on the two hand-made sample ledgers (see ``samples.py``)."""
+"""Results on the sample ledger (see ``samples.py``), worked out by hand."""
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
-from churnlens.operators import (cohorts, coverage, gaps, lifecycle, saves, snapshot, winback)
+from churnlens.operators import cohorts, coverage, gaps, lifecycle, saves, snapshot, usage, viewing, winback
+from churnlens.sources import changes
 from churnlens.sources.ledger import clean_ledger
-from samples import sample_a, sample_b
+from samples import sample
 
 
 @pytest.fixture(scope="module")
-def a(spark):
-    return clean_ledger(sample_a(spark)).cache()
-
-
-@pytest.fixture(scope="module")
-def b(spark):
-    return clean_ledger(sample_b(spark)).cache()
+def clean(spark):
+    return clean_ledger(sample(spark)).cache()
 
 
 def rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted(tuple(r[c] for c in cols or df.columns) for r in df.collect())
 
 
 def d(s):
     return dt.date.fromisoformat(s)
 
 
-def test_retention_kpi(a, b):
-    assert rows(snapshot.retention_kpi(a), "active_customers", "total_customers") == [(3, 4)]
-    r = snapshot.retention_kpi(b).first()
-    assert (r.active_customers, r.total_customers, r.retention_rate) == (4, 5, 0.8)
+def test_current_retention(clean):
+    # All but 40 have an active latest row.
+    assert rows(snapshot.retention_kpi(clean)) == [(5, 4, 0.8)]
+    assert snapshot.customer_status(clean).count() == 9
+    assert rows(snapshot.retention_by_offer(clean), "offer_period", "active", "customers") == [("annual", 2, 2), ("cust", 0, 1), ("monthly", 3, 3)]
+    assert rows(snapshot.retention_by_product(clean), "product", "retained", "customers") == [("base", 2, 4), ("sport", 1, 1), ("uhd", 2, 2)]
+
+
+def test_countries(clean):
+    assert rows(snapshot.retention_by_country(clean)) == [("chile", 2, 1), ("norway", 2, 2), ("peru", 2, 2)]
+    # 30 has two rows in Chile and one in Peru, so it counts for Chile alone.
+    assert rows(snapshot.dominant_country(clean).where("customer_id = 30")) == [(30, "chile", 2)]
+    assert rows(snapshot.retention_by_country_dominant(clean), "country", "retained", "customers") == [("chile", 1, 2), ("norway", 2, 2), ("peru", 1, 1)]
+
+
+def test_cube_has_every_subtotal(clean):
+    cube = {tuple(r)[:5]: (r["customers"], r["retained"]) for r in snapshot.retention_cube(clean).collect()}
+    assert cube[("", None, None, None, None)] == (5, 4)
+    assert cube[("country,product", "chile", None, "base", None)] == (2, 1)
+    assert cube[("country,channel,product,offer_period", "norway", "direct", "uhd", "monthly")] == (1, 1)
+    assert len({k[0] for k in cube}) == 16
+
+
+def test_cohorts(clean):
+    assert rows(cohorts.cohort_retention(clean), "cohort_month", "months_since_start", "retained_customers") == [
+        (d("2024-01-01"), 0, 2), (d("2024-01-01"), 7, 1), (d("2024-01-01"), 12, 1), (d("2024-03-01"), 1, 1), (d("2024-06-01"), 0, 1)]
+
+
+def test_lifecycle(clean):
+    assert rows(lifecycle.renewal_behavior(clean), "customer_id", "behavior") == [
+        (10, "continuous_renewal"), (20, "break_and_rejoin"), (30, "break_and_rejoin"), (40, "single_term"), (50, "break_and_rejoin")]
+    assert rows(lifecycle.winback_rate(clean), "winback_customers", "churned_customers") == [(2, 4)]
+    changed = rows(lifecycle.product_changes(clean).where("product_change"), "row_seq")
+    assert changed == [(6,), (7,), (9,)]
+    assert rows(lifecycle.product_breadth(clean), "concurrent_products", "n") == [(1, 3), (2, 2)]
+
+
+def test_time_in_the_system(clean):
+    # From first start to last expiry, and the days really covered: 20 and 50 were away in between.
+    assert rows(lifecycle.customer_tenure(clean), "customer_id", "lifetime_days") == [(10, 731), (20, 81), (30, 375), (40, 10), (50, 242)]
+    assert rows(coverage.covered_days(clean), "customer_id", "total_days_in_system") == [(10, 731), (20, 61), (30, 375), (40, 10), (50, 62)]
+    assert rows(coverage.customer_summary(clean).where("winback_count > 0"), "customer_id", "avg_days_to_winback") == [(20, 20.0), (50, 180.0)]
+
+
+def test_products_held_together(clean):
+    # 30 held uhd from June 1 to July 1 and base from June 11 on: 20 days of both.
+    assert rows(coverage.product_overlap_days(clean)) == [("base", "uhd", 1, 20)]
+
+
+def test_winback_latency(clean):
+    found = winback.winback_latency(clean)
+    assert rows(found, "churn_row_seq", "rejoin_row_seq", "days_to_winback") == [(3, 4, 20), (10, 9, 180)]
+    assert rows(winback.product_winback_latency(clean), "product", "days_to_winback") == [("sport", 20)]
+    assert tuple(winback.latency_summary(found).first()) == (2, 100.0, 100.0, 140.0)
+    assert rows(winback.latency_by_product(found, clean), "product", "customers", "avg_days") == [("base", 2, 180.0), ("sport", 2, 20.0), ("uhd", 1, 180.0)]
+    # Two rows of 20 and three of 50, all monthly.
+    assert rows(winback.latency_by_offer(found, clean), "offer_period", "avg_days") == [("monthly", 116.0)]
+    assert rows(winback.latency_buckets(found), "rejoin_type", "n") == [("long_gap", 1), ("short_gap", 1)]
+
+
+def test_saves(clean):
+    assert rows(saves.early_winback_rows(clean), "row_seq") == [(4,), (9,)]
+    assert saves.early_renewals(clean).first().early_renewals == 2
+    assert rows(saves.product_save_rate(clean), "product", "early_renewals", "churns", "save_rate") == [
+        ("base", 0, 2, 0.0), ("sport", 1, 1, 1.0), ("uhd", 1, 1, 1.0)]
 
 
-def test_customer_status_keeps_repeats(a, b):
-    assert snapshot.customer_status(a).count() == 8
-    assert snapshot.customer_status(b).count() == 14
+def test_winback_flags(clean):
+    # The row before row 9 is version 1 of the churned subscription, which is active, unless versions decide.
+    assert rows(winback.flag_labelled_winbacks(clean).where("winback_flag"), "row_seq") == [(4,)]
+    assert rows(winback.inferred_winbacks(clean), "row_seq", "external_id") == [(4, 1020), (9, 1050)]
 
 
-def test_retention_by_offer_and_product(a, b):
-    assert rows(snapshot.retention_by_offer(a), "offer_period", "active", "customers") == [
-        ("annual", 2, 3), ("monthly", 2, 2)]
-    assert rows(snapshot.retention_by_offer(b), "offer_period", "active", "customers") == [
-        ("annual", 2, 3), ("cust", 1, 1), ("monthly", 3, 3)]
-    assert rows(snapshot.retention_by_product(a), "product", "retained", "customers") == [
-        ("base", 1, 2), ("sport", 2, 2), ("uhd", 2, 2)]
-    assert rows(snapshot.retention_by_product(b), "product", "retained", "customers") == [
-        ("base", 2, 3), ("sport", 3, 3), ("uhd", 2, 3)]
+def test_gaps(clean):
+    assert rows(gaps.subscription_gaps(clean).where("gap_days is not null"), "row_seq", "gap_days") == [
+        (2, 0), (4, 20), (6, -20), (7, -361), (9, 180), (11, -31)]
+    bands = gaps.gap_cohorts(gaps.gap_winbacks(clean))
+    assert rows(gaps.gap_cohort_usage(bands), "winback_cohort", "total_usage") == [("8–30 days", 400), ("91–180 days", 900)]
 
 
-def test_dominant_country_keeps_ties(a, b):
-    assert snapshot.dominant_country(a).count() == 5
-    assert snapshot.dominant_country(b).count() == 6
-    assert rows(snapshot.dominant_country(a).where("customer_id = 102"), "country") == [
-        ("india",), ("qatar",)]
+def test_fill_usage_keeps_what_is_known(spark):
+    ledger = spark.createDataFrame([(1, 7, 0), (2, 7, None), (3, 8, None)], "row_seq long, customer_id long, usage_minutes long")
+    found = rows(usage.fill_usage(ledger))
+    assert found[0] == (1, 7, 0, False) and [r[3] for r in found] == [False, True, True]
+    assert all(500 <= r[2] <= 1500 for r in found[1:])
+    assert found == rows(usage.fill_usage(ledger.repartition(3))) and found != rows(usage.fill_usage(ledger, seed=1))
 
 
-def test_retention_by_country(a, b):
-    assert rows(snapshot.retention_by_country(a), "country", "retained", "customers") == [
-        ("india", 1, 1), ("kenya", 0, 1), ("qatar", 1, 1), ("usa", 2, 2)]
-    assert ("usa", 3, 3) in rows(snapshot.retention_by_country(b), "country", "retained", "customers")
+def test_change_history_gives_each_state_its_time(spark):
+    at = lambda day: dt.datetime(2024, 1, day)
+    names = ["change_id", "op", *changes.KEY, *changes.VALUE_COLUMNS, "changed_at", "received_at"]
+    row = lambda i, op, product, changed, received: (i, op, 1, 1, 1, product, None, None, None, None, None, None, at(changed), at(received))
+    feed = spark.createDataFrame([row(1, "insert", "base", 1, 1), row(2, "update", "uhd", 5, 9), row(2, "update", "sport", 5, 10), row(3, "delete", None, 8, 8)],
+                                 "change_id long, op string, customer_id long, subscription_id long, version int, product string, offer_period string, "
+                                 "status string, sub_type string, start_date date, expiry_date date, usage_minutes long, changed_at timestamp, received_at timestamp")
+    assert feed.columns == names
+    assert rows(changes.change_history(feed), "product", "valid_from", "valid_to") == [("base", at(1), at(5)), ("uhd", at(5), at(8))]
 
 
-def test_retention_by_country_dominant_counts_each_customer_once(b):
-    out = snapshot.retention_by_country_dominant(b)
-    assert out.agg(F.sum("customers")).first()[0] == 5
-    assert ("india", 1, 1) in rows(out, "country", "retained", "customers")
-
-
-def test_cohort_retention(a, b):
-    assert rows(cohorts.cohort_retention(a), "cohort_month", "months_since_start", "retained_customers") == [
-        (d("2025-01-01"), 0, 1), (d("2025-01-01"), 1, 1), (d("2025-02-01"), 0, 3), (d("2025-02-01"), 1, 2)]
-    got = rows(cohorts.cohort_retention(b), "cohort_month", "months_since_start", "retained_customers")
-    assert [(m, n) for (c, m, n) in got if c == d("2023-11-01")] == [(0, 1), (2, 1), (7, 1), (25, 1)]
-    assert [r for r in got if r[0] != d("2023-11-01")] == [
-        (d("2025-01-01"), 0, 1), (d("2025-02-01"), 0, 3), (d("2025-02-01"), 1, 2)]
-
-
-def test_renewal_behavior(a, b):
-    def counts(df):
-        return dict(rows(df.groupBy("behavior").count(), "behavior", "count"))
-    assert counts(lifecycle.renewal_behavior(a)) == {"break_and_rejoin": 3, "continuous_renewal": 1}
-    assert counts(lifecycle.renewal_behavior(b)) == {"break_and_rejoin": 4, "continuous_renewal": 1}
-
-
-def test_winback_rate_default_and_require_churn(a, b):
-    assert rows(lifecycle.winback_rate(a), "winback_customers", "churned_customers") == [(3, 3)]
-    assert rows(lifecycle.winback_rate(b), "winback_customers", "churned_customers") == [(4, 4)]
-    assert rows(lifecycle.winback_rate(a, True), "winback_customers", "churned_customers") == [(2, 3)]
-    assert rows(lifecycle.winback_rate(b, True), "winback_customers", "churned_customers") == [(3, 4)]
-
-
-def test_tenure_and_covered_days(a, b):
-    assert [r[1] for r in rows(lifecycle.customer_tenure(a), "customer_id", "lifetime_days")] == [
-        396, 424, 414, 28]
-    assert [r[1] for r in rows(lifecycle.customer_tenure(b), "customer_id", "lifetime_days")] == [
-        403, 424, 414, 28, 1146]
-    assert [r[1] for r in rows(coverage.covered_days(a), "customer_id", "total_days_in_system")] == [
-        396, 424, 414, 28]
-    assert [r[1] for r in rows(coverage.covered_days(b), "customer_id", "total_days_in_system")] == [
-        403, 424, 414, 28, 1134]
-
-
-def test_customer_summary(a, b):
-    assert all(r.winback_count is None and r.avg_days_to_winback is None
-               for r in coverage.customer_summary(a).collect())
-    five = coverage.customer_summary(b).where("customer_id = 5").first()
-    assert five.winback_count == 3 and round(five.avg_days_to_winback, 4) == 200.3333
-    others = coverage.customer_summary(b).where("customer_id <> 5").collect()
-    assert all(r.winback_count is None for r in others)
-
-
-def test_product_changes(a, b):
-    def tally(df):
-        vals = [r.product_change for r in lifecycle.product_changes(df).collect()]
-        return vals.count(True), vals.count(False), vals.count(None)
-    assert tally(a) == (3, 4, 4)
-    assert tally(b) == (6, 9, 5)
-
-
-def test_product_breadth(a, b):
-    assert rows(lifecycle.product_breadth(a), "concurrent_products", "n") == [(1, 2), (2, 2)]
-    assert rows(lifecycle.product_breadth(b), "concurrent_products", "n") == [(1, 2), (2, 2), (3, 1)]
-
-
-def test_winback_latency(a, b):
-    assert winback.winback_latency(a).count() == 0
-    assert sorted(r.days_to_winback for r in winback.winback_latency(b).collect()) == [12, 121, 468]
-    assert [r.days_to_winback for r in winback.winback_latency(a, same_day=True).collect()] == [0]
-    assert sorted(r.days_to_winback for r in winback.winback_latency(b, same_day=True).collect()) == [
-        12, 121, 468]
-    assert rows(winback.product_winback_latency(b), "product", "days_to_winback") == [
-        ("base", 12), ("sport", 681)]
-
-
-def test_latency_statistics(a, b):
-    s = winback.latency_summary(winback.winback_latency(a)).first()
-    assert (s.winback_customers, s.avg_days, s.median_days, s.p75_days) == (0, None, None, None)
-    s = winback.latency_summary(winback.winback_latency(b)).first()
-    assert s.winback_customers == 1 and round(s.avg_days, 4) == 200.3333
-    assert (s.median_days, s.p75_days) == (121.0, 294.5)
-    m = winback.winback_latency(b)
-    by_product = rows(winback.latency_by_product(m, b), "product", "customers", "avg_days")
-    assert [(p, n) for p, n, _ in by_product] == [("base", 9), ("sport", 12), ("uhd", 6)]
-    assert all(round(v, 4) == 200.3333 for _, _, v in by_product)
-    by_offer = rows(winback.latency_by_offer(m, b), "offer_period", "avg_days")
-    assert [o for o, _ in by_offer] == ["cust", "monthly"]
-    assert rows(winback.latency_buckets(m), "rejoin_type", "n") == [("long_gap", 2), ("short_gap", 1)]
-
-
-def test_early_renewals_and_save_rate(a, b):
-    assert saves.early_winback_rows(a).count() == 4
-    assert saves.early_winback_rows(b).count() == 8
-    assert saves.early_renewals(a).first().early_renewals == 4
-    assert saves.early_renewals(b).first().early_renewals == 8
-    sa = rows(saves.product_save_rate(a), "product", "early_renewals", "churns", "save_rate")
-    # sport has neither a churned nor a winback row in sample A, so its rate is undefined.
-    assert sa == [("base", 1, 2, 0.5), ("sport", 0, 0, None), ("uhd", 3, 1, 3.0)]
-    sb = rows(saves.product_save_rate(b), "product", "early_renewals", "churns")
-    assert sb == [("base", 2, 3), ("sport", 2, 2), ("uhd", 4, 2)]
-
-
-def test_labelled_and_inferred_winbacks(a, b):
-    assert winback.flag_labelled_winbacks(a).where("winback_flag").count() == 0
-    assert [r.row_seq for r in winback.flag_labelled_winbacks(b).where("winback_flag").collect()] == [17]
-    only = winback.flag_labelled_winbacks(b, customer_ids=[5])
-    assert only.count() == 9
-    assert winback.inferred_winbacks(a).count() == 0
-    assert sorted(r.row_seq for r in winback.inferred_winbacks(b).collect()) == [14, 17, 20]
-    assert sorted(r.external_id for r in winback.inferred_winbacks(b).collect()) == [105, 105, 105]
-
-
-def test_subscription_gaps(a, b):
-    ga = [r[1] for r in rows(gaps.subscription_gaps(a), "row_seq", "gap_days")]
-    assert ga == [None, -31, 0, None, -337, None, -28, -11, -28, None, -28]
-    gb = [r[1] for r in rows(gaps.subscription_gaps(b), "row_seq", "gap_days")]
-    assert gb == [None, -31, -24, None, -337, None, -28, -11, -28, None, -28,
-                  None, -38, 12, -1084, -31, 121, -92, 468, -26]
-
-
-def test_gap_winbacks_and_bands(a, b):
-    assert [r.row_seq for r in gaps.gap_winbacks(a).collect()] == [3]
-    assert sorted(r.row_seq for r in gaps.gap_winbacks(b).collect()) == [14, 17]
-    assert sorted(r.row_seq for r in gaps.gap_winbacks(b, by_version=True).collect()) == [14, 17, 20]
-    band_a = gaps.gap_cohorts(gaps.gap_winbacks(a))
-    assert rows(gaps.gap_cohort_customers(band_a), "winback_cohort", "customers") == [("Same-day", 1)]
-    assert rows(gaps.gap_cohort_usage(band_a), "winback_cohort", "total_usage") == [("Same-day", 650)]
-    band_b = gaps.gap_cohorts(gaps.gap_winbacks(b))
-    assert rows(gaps.gap_cohort_customers(band_b), "winback_cohort", "customers") == [
-        ("8–30 days", 1), ("91–180 days", 1)]
-    assert rows(gaps.gap_cohort_usage(band_b), "winback_cohort", "total_usage") == [
-        ("8–30 days", 1200), ("91–180 days", 1350)]
+def test_a_break_of_half_an_hour_ends_a_sitting(spark):
+    at = lambda *t: dt.datetime(2024, 1, *t)
+    sessions = [(1, at(1, 23, 0), 40, "base"), (1, at(2, 0, 9, 59, 999999), None, "uhd"),  # a microsecond before the break is over
+                (1, at(2, 0, 40), 10, "base"),  # half an hour and a microsecond after that
+                (2, at(1, 8, 0), 100, "base"), (2, at(1, 8, 10), 5, "base"), (2, at(1, 10, 0), 1, "base"),  # nested; 20 minutes after the longer one
+                (3, at(1, 8, 0), 10, "base"), (3, at(1, 8, 40), 10, "base")]  # exactly half an hour
+    df = spark.createDataFrame([(*s, s[1].date()) for s in sessions], "customer_id long, started_at timestamp, minutes long, product string, session_date date")
+    assert rows(viewing.viewing_sittings(df)) == [
+        (1, at(1, 23, 0), at(2, 0, 9, 59, 999999), 2, 40, 2), (1, at(2, 0, 40), at(2, 0, 50), 1, 10, 1),
+        (2, at(1, 8, 0), at(1, 10, 1), 3, 106, 1), (3, at(1, 8, 0), at(1, 8, 10), 1, 10, 1), (3, at(1, 8, 40), at(1, 8, 50), 1, 10, 1)]
