@@ -94,8 +94,8 @@ def apply_ledger_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The first run stores the clean ledger. Every run writes only the keys that have new changes, or
     rows loaded since, so a rerun writes nothing and replays can't move a key's winner."""
-    state = stored_ledger(spark, tables_dir, f"{output_root(spark, tables_dir)}/current_ledger/v2")
-    merge_changes(state, change_feed(spark, tables_dir), loaded=clean(spark, tables_dir))
+    state, loads = stored_ledger(spark, tables_dir, f"{output_root(spark, tables_dir)}/current_ledger/v2")
+    merge_changes(state, change_feed(spark, tables_dir), loaded=None if loads else clean(spark, tables_dir))
     return state.read("ledger").select(*changes_src.CURRENT_COLUMNS)
 
 

@@ -83,3 +83,23 @@ def test_report_writes_finish_before_an_error_is_raised(spark):
         _write_all(metrics, inputs, root, parallelism=2)
     assert spark.read.parquet(f"{root}/report/a").count() == 5
     assert spark.read.parquet(f"{root}/report/b").count() == 5
+
+
+def test_change_merge_writes_only_what_moved(spark, sf001, monkeypatch):
+    """A rerun writes nothing; ledger rows loaded since the first run are taken in."""
+    from churnlens.sources import changes
+    from churnlens.streaming.state import StreamState
+    root = tempfile.mkdtemp(prefix="churnlens-merge-")
+    ledger = spark.read.parquet(f"{sf001}/subscription_ledger.parquet")
+    os.symlink(f"{sf001}/ledger_changes.parquet", f"{root}/ledger_changes.parquet")
+    ledger.where("row_seq % 5 != 0").write.parquet(f"{root}/subscription_ledger.parquet")
+
+    def same():
+        exp = changes.apply_changes(jobs.clean(spark, root), jobs.change_feed(spark, root))
+        return sorted(map(str, jobs.apply_ledger_changes(spark, root).collect())) == sorted(map(str, exp.collect()))
+    assert same()
+    ledger.where("row_seq % 5 = 0").write.mode("append").parquet(f"{root}/subscription_ledger.parquet")
+    assert same()
+    written = []
+    monkeypatch.setattr(StreamState, "write", lambda state, name, *rest, **named: written.append(name))
+    assert same() and not written
