@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import utc_date
-from churnlens.operators import (cohorts, coverage, gaps, identities, lifecycle, lifetimes, payments, quality, saves, snapshot,
+from churnlens.operators import (cohorts, coverage, gaps, identities, lifecycle, lifetimes, paths, payments, quality, saves, snapshot,
                                  usage, viewing, winback)
 from churnlens.sources import changes as changes_src
 from churnlens.sources import ledger as ledger_src
@@ -475,6 +475,10 @@ def lifetime_by_state(spark, tables_dir, as_of: dt.date = dt.date(2026, 12, 31))
     return lifetimes.lifetime_by_state(valid(spark, tables_dir), as_of)
 
 
+def product_paths(spark, tables_dir, min_share: float = 0.01):
+    return paths.product_paths(clean(spark, tables_dir), min_share)
+
+
 def involuntary_churn(spark, tables_dir):
     return payments.involuntary_churn(valid(spark, tables_dir), read_table(spark, tables_dir, "payments"))
 

@@ -177,6 +177,28 @@ def test_lifetimes_match_a_walk_through_the_moves(spark, folder):
             assert r["expected_months"] == pytest.approx(months[start], rel=1e-6)
 
 
+def test_product_paths_match_a_search_per_customer(spark, folder):
+    histories = {}
+    rows = _duck(folder).execute(ledger.with_clean("SELECT customer_id, product FROM clean ORDER BY customer_id, start_date, row_seq")).fetchall()
+    for customer, product in rows:
+        own = histories.setdefault(customer, [])
+        if own[-1:] != [product]:
+            own.append(product)
+
+    def follows(own, path):
+        rest = iter(own)
+        return all(product in rest for product in path)
+    want, common = {}, [(p,) for p in ("base", "uhd", "sport")]
+    while common:
+        counts = {path: sum(follows(own, path) for own in histories.values()) for path in common}
+        counts = {path: n for path, n in counts.items() if n >= 0.05 * len(histories)}
+        want |= {" > ".join(path): n for path, n in counts.items() if len(path) > 1}
+        common = [(*path, p) for path in counts for p in ("base", "uhd", "sport")]
+    found = jobs.product_paths(spark, folder, min_share=0.05).collect()
+    assert {r["path"]: r["customers"] for r in found} == want and len(found) == len(want)
+    assert all(r["share"] == pytest.approx(r["customers"] / len(histories)) for r in found)
+
+
 def test_lifetime_of_a_simple_chain():
     import numpy as np
     # Left for away in half its moves; to the first in half, else away; never left.
