@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import utc_date
-from churnlens.operators import (cohorts, coverage, gaps, identities, lifecycle, lifetimes, paths, payments, quality, saves, snapshot,
-                                 usage, viewing, winback)
+from churnlens.operators import (cohorts, coverage, forecast, gaps, identities, lifecycle, lifetimes, matching, paths, payments, quality,
+                                 saves, snapshot, usage, viewing, winback)
 from churnlens.sources import changes as changes_src
 from churnlens.sources import ledger as ledger_src
 from churnlens.sources.sessions import clean_sessions
@@ -272,6 +272,14 @@ def cohort_revenue(spark, tables_dir):
     return coverage.cohort_revenue(valid(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
 
 
+def mrr_forecast(spark, tables_dir, as_of: dt.date = dt.date(2025, 3, 31)):
+    """Forecast recurring revenue for the year after ``as_of``. How past forecasts turned out is stored as
+    ``mrr_forecast_test``. Copies of a delivery don't change which terms are in force."""
+    found, test = forecast.mrr_forecast(valid(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"), as_of)
+    write_table(test, f"{output_root(spark, tables_dir)}/mrr_forecast_test")
+    return found
+
+
 def customer_summary(spark, tables_dir):
     """Build the per-customer summary, store it, and return the stored table."""
     return write_table(coverage.customer_summary(clean(spark, tables_dir)),
@@ -475,6 +483,15 @@ def lifetime_by_state(spark, tables_dir, as_of: dt.date = dt.date(2026, 12, 31))
     return lifetimes.lifetime_by_state(valid(spark, tables_dir), as_of)
 
 
+def offer_effect(spark, tables_dir, as_of: dt.date = dt.date(2026, 12, 31), horizon: int = 730):
+    """Match annual with monthly customers, store the matches and, as ``offer_effect_mean``, how much longer
+    the annual ones stay; return the matches."""
+    root = output_root(spark, tables_dir)
+    matches = write_table(matching.offer_effect(clean(spark, tables_dir), accounts(spark, tables_dir), as_of, horizon), f"{root}/offer_effect")
+    write_table(matching.mean_effect(matches), f"{root}/offer_effect_mean")
+    return matches
+
+
 def product_paths(spark, tables_dir, min_share: float = 0.01):
     return paths.product_paths(clean(spark, tables_dir), min_share)
 
@@ -515,3 +532,9 @@ def churn_risk_model(spark, tables_dir):
     checkpoint_folder(spark)
     return model.churn_risk_scores(clean(spark, tables_dir), sessions(spark, tables_dir),
                                    accounts(spark, tables_dir), read_table(spark, tables_dir, "payments"))
+
+
+def expected_lifetime(spark, tables_dir, as_of: dt.date = dt.date(2026, 12, 31)):
+    """Train the survival model on all subscriptions so far and apply it to those that still run."""
+    from churnlens.operators import survival
+    return survival.expected_lifetime(clean(spark, tables_dir), accounts(spark, tables_dir), as_of)
