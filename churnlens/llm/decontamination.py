@@ -2,8 +2,9 @@
 
 Winnowing picks fingerprints of both sides: of the hashes of all runs of five words, the least in
 every window. A document and an item that share ten words in a row share a whole window, so they
-share its fingerprint. Where fingerprints meet, the words around them are compared one by one.
-Only built-in functions run, so texts never leave the JVM.
+share its fingerprint. Around the fingerprints that both sides have, whole windows are compared.
+Equal windows are one, however many items hold them; item ids are added last, once for all
+documents that hit the same windows' items. Only built-in functions run, so texts never leave the JVM.
 """
 
 from __future__ import annotations
@@ -66,15 +67,6 @@ def _winnowed(rows: DataFrame, keys: list[str], span: int) -> DataFrame:
             .where("x is not null").select(*keys, "x.*"))
 
 
-def _in_common(places: list[int]) -> Column:
-    """At how many of ``places``, in this order, ``around`` and ``item_around`` agree before they differ."""
-    found = F.lit(len(places))
-    for n in reversed(range(len(places))):
-        same = F.get("around", F.lit(places[n])) == F.get("item_around", F.lit(places[n]))
-        found = F.when(F.coalesce(same, F.lit(False)), found).otherwise(F.lit(n))
-    return found
-
-
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
     """What each document shares with benchmark items: ``doc_id``, ``n_words``, ``n_hit`` (words
     within a shared window), ``n_items``, ``items_sha256`` (of the sorted, comma-joined ids of
@@ -84,19 +76,33 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> Dat
     window, and one without words has none. One row per row of ``docs``. Null and empty texts have
     no words, repeated rows have equal results, and other columns are ignored. Items without an
     id count for words, not as items. Empty tables are fine on either side."""
-    found = _hits(with_key(docs.select("doc_id", "text")), benchmark, span)
-    ids = F.coalesce("items", F.array().cast("array<string>"))
-    found = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return found.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                        F.size(ids).cast("long").alias("n_items"),
-                        F.sha2(F.concat_ws(",", F.array_sort(ids)), 256).alias("items_sha256"),
+    counted, hits, windows = _hits(with_key(docs.select("doc_id", "text")), benchmark, span)
+    n_hit = (hits.select(*KEY, F.explode(F.sequence("first", "last")).alias("at")).distinct()
+             .groupBy(*KEY).agg(F.count("*").alias("n_hit")))
+    # Documents that hit the same sets of items share their digest.
+    of_docs = hits.select(*KEY, "holders").distinct().groupBy(*KEY).agg(F.array_sort(F.collect_set("holders")).alias("sets"))
+    items = windows.select("holders", "items").dropDuplicates(["holders"])
+    digests = (of_docs.select("sets").distinct().select("sets", F.explode("sets").alias("holders")).join(items, "holders")
+               .groupBy("sets").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+               .select("sets", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256")))
+    found = (counted.join(n_hit, KEY, "left").join(of_docs.join(digests, "sets").drop("sets"), KEY, "left")
+             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))))
+    return found.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("n_items", F.lit(0)).alias("n_items"),
+                        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
                         F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"))
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, span: int) -> DataFrame:
+def _hits(docs: DataFrame, benchmark: DataFrame, span: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents with ``n_words`` and ``copies`` (equal rows); where they hold windows of the benchmark, from
+    word ``first`` to ``last``; and those windows with the ``items`` that hold them, a set named ``holders``."""
     lower = lambda text: F.translate(text, ascii_uppercase, ascii_lowercase)
     items = stored(benchmark.select("item_id", _words(lower("text")).alias("words")).where(F.size("words") > 0).distinct())
-    spans = [r[0] for r in items.select(F.least(F.size("words"), F.lit(span))).distinct().collect()]
+    window = F.least(F.size("words"), F.lit(span))
+    spans = [r[0] for r in items.select(window).distinct().collect()]
+    starts = F.sequence(F.lit(1), F.size("words") - window + 1)
+    windows = stored(items.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, window))).alias("window"))
+                     .groupBy("window").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+                     .withColumn("holders", F.sha2(F.to_json("items"), 256)))
 
     # One scan counts every document's words and looks for markers among them. Rows with equal id and
     # text are one document; its first pairs tell how many they are.
@@ -107,31 +113,21 @@ def _hits(docs: DataFrame, benchmark: DataFrame, span: int) -> DataFrame:
     maybe = (docs.join(counted.where("markers > 0").select(*KEY), KEY, "left_semi")
              .select(*KEY, _words(lower("text")).alias("words")))
 
-    hits = None
+    hits = docs.sparkSession.createDataFrame([], docs.select(*KEY, F.lit(0).alias("first"), F.lit(0).alias("last"), F.lit("").alias("holders")).schema)
     for width in spans:
-        gram, beside = min(GRAM, width), width - min(GRAM, width)
-        own = items.where(F.least(F.size("words"), F.lit(span)) == width)
-        of_items = _winnowed(own, ["item_id"], width).select("item_id", "hash", F.col("around").alias("item_around"))
-        met = (_winnowed(maybe, KEY, width).join(of_items, "hash")
-               .where(_in_common([*range(beside, beside + gram)]) == gram)
-               .withColumn("left", _in_common([*range(beside - 1, -1, -1)]))
-               .withColumn("right", _in_common([*range(beside + gram, beside + gram + beside)]))
-               .where(F.col("left") + F.col("right") >= beside)
-               .select(*KEY, "item_id", (F.col("at") - F.col("left")).alias("first"),
-                       (F.col("at") + gram - 1 + F.col("right")).alias("last")))
-        hits = met if hits is None else hits.union(met)
-    if hits is None:
-        return counted.withColumns({"n_hit": F.lit(0).cast("long"), "items": F.array().cast("array<string>")})
-    hits = stored(hits.distinct())
-    n_hit = (hits.select(*KEY, F.explode(F.sequence("first", "last")).alias("at")).distinct()
-             .groupBy(*KEY).agg(F.count("*").alias("n_hit")))
-    ids = hits.groupBy(*KEY).agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
-    return counted.join(n_hit.join(ids, KEY), KEY, "left")
+        beside = width - min(GRAM, width)
+        of_items = _winnowed(items.where(window == width), [], width).select("hash").distinct()
+        around = F.array(*[F.struct((F.col("at") - j).alias("first"), F.slice("around", beside - j + 1, width).alias("window")) for j in range(beside + 1)])
+        met = (_winnowed(maybe, KEY, width).join(of_items, "hash", "left_semi")
+               .select(*KEY, F.explode(around).alias("x")).select(*KEY, "x.*"))
+        hits = hits.union(met.join(windows.select("window", "holders"), "window")
+                          .select(*KEY, "first", (F.col("first") + width - 1).alias("last"), "holders"))
+    return counted, stored(hits.distinct()), windows
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
     """``docs`` without the documents that share a window with the benchmark (see
     ``benchmark_hits``). Columns stay as they are."""
     keyed = with_key(docs)
-    hit = _hits(keyed.select("doc_id", "text", *KEY), benchmark, span).where("n_hit > 0").select(*KEY)
-    return keyed.join(hit, KEY, "left_anti").select(*docs.columns)
+    _, hits, _ = _hits(keyed.select("doc_id", "text", *KEY), benchmark, span)
+    return keyed.join(hits.select(*KEY).distinct(), KEY, "left_anti").select(*docs.columns)

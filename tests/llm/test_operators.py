@@ -12,7 +12,8 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from churnlens.llm.decontamination import benchmark_hits, drop_contaminated
+from churnlens.llm.common import with_key
+from churnlens.llm.decontamination import _hits, benchmark_hits, drop_contaminated
 from churnlens.llm.embeddings import near_vectors
 from churnlens.llm.language import drop_unidentified, predict_language, train_language
 from churnlens.llm.mixing import mix_sources, take_mix
@@ -153,6 +154,17 @@ def test_benchmark_hits_keep_repeated_rows(spark):
     assert benchmark_hits(docs.union(docs), benchmark.limit(0)).count() == 2 * len(once)
 
 
+def test_items_that_share_a_sentence_dont_multiply_rows(spark):
+    shared = prose(21, 14)
+    benchmark = spark.createDataFrame([(i, f"{prose(1000 + i, 6)} {shared} {prose(9000 + i, 6)}") for i in range(2000)], "item_id long, text string")
+    docs = documents(spark, [f"{prose(50 + i, 20)} {shared}" for i in range(40)])
+    found = benchmark_hits(docs, benchmark).collect()
+    ids = hashlib.sha256(",".join(sorted(map(str, range(2000)))).encode()).hexdigest()
+    assert len(found) == 40 and {(r["n_items"], r["items_sha256"]) for r in found} == {(2000, ids)} and min(r["n_hit"] for r in found) >= 14
+    _, hits, _ = _hits(with_key(docs), benchmark, 10)
+    assert hits.count() < 40 * 10  # five shared windows each, and chance ones
+
+
 def test_mix_reaches_its_targets_without_exceeding_copies(spark):
     draw = random.Random(2)
     rows = [(i, "w " * draw.choice([1, 5, 20, 90, 400]), draw.choice(["a", "b", "c", None])) for i in range(600)]
