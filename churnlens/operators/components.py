@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
 
     Alternates two steps until nothing changes: every node's larger neighbours move to its
     smallest neighbour, then its smaller ones do. Each step is a grouped minimum and a join, so
-    a node with very many links is summed up before the shuffle and its join can be split."""
+    a node with very many links is summed up before the shuffle. The joins merge sorted rows: a
+    broadcast in every round would pile up the links in the driver's memory."""
     edges = stored(links.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
     before = _summary(edges)
@@ -31,10 +32,10 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
             return edges
         both = edges.select("node", "root").union(edges.select(F.col("root"), F.col("node")))
         least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        up = (both.join(least, "node").where(F.col("root") > F.col("node"))
+        up = (both.join(least.hint("merge"), "node").where(F.col("root") > F.col("node"))
               .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
         least = up.groupBy("node").agg(F.min("root").alias("least"))
-        edges = stored(up.join(least, "node").where("root != least")
+        edges = stored(up.join(least.hint("merge"), "node").where("root != least")
                        .select(F.col("root").alias("node"), F.col("least").alias("root"))
                        .union(least.select("node", F.col("least").alias("root"))).distinct())
         after = _summary(edges)
