@@ -6,6 +6,9 @@ there are 2^24. Each fingerprint has its home at the nearest anchor (within the
 and visits every anchor that can be the home of a fingerprint within the threshold (within the
 covering radius plus the threshold). Comparing the residents of an anchor with its visitors
 therefore finds every pair within the threshold, and no other rows meet.
+
+All joins merge sorted rows, because either side grows with the documents and none should pass through
+the driver.
 """
 
 from __future__ import annotations
@@ -110,7 +113,7 @@ def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     different = stored(prints.select("fp").distinct())
     visits = different.repartition(max(1, different.count() // VISITORS)).mapInArrow(visit, "anchor int, fp bigint, home boolean")
     residents = visits.where("home").select("anchor", F.col("fp").alias("a"))
-    return (residents.join(visits.select("anchor", F.col("fp").alias("b")), "anchor")
+    return (residents.join(visits.select("anchor", F.col("fp").alias("b")).hint("merge"), "anchor")
             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b"))
 
@@ -129,10 +132,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     group. A null id never names a group unless all ids of the group are null. Equal
     fingerprints are compared once, however many documents share them."""
     prints = stored(fingerprints(docs, shingle_words))
-    classes = (prints.groupBy("fp").agg(F.min("doc_id").alias("least")).join(_groups(prints, max_bits), "fp", "left")
+    classes = (prints.groupBy("fp").agg(F.min("doc_id").alias("least")).join(_groups(prints, max_bits).hint("merge"), "fp", "left")
                .withColumn("root", F.coalesce("root", "fp")))
     groups = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    return (prints.join(classes.join(groups, "root").select("fp", "component_id"), "fp")
+    return (prints.join(classes.join(groups.hint("merge"), "root").select("fp", "component_id").hint("merge"), "fp")
             .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
 
 
@@ -145,6 +148,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     keyed = with_key(docs)
     prints = stored(fingerprints(keyed, shingle_words, ("doc_id", *KEY)))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)).alias("first")
-    kept = (prints.groupBy("fp").agg(first).join(_groups(prints, max_bits), "fp", "left")
+    kept = (prints.groupBy("fp").agg(first).join(_groups(prints, max_bits).hint("merge"), "fp", "left")
             .groupBy(F.coalesce("root", "fp").alias("root")).agg(F.min("first").alias("first")).select("first.*"))
-    return keyed.join(kept.select(*KEY), KEY, "left_semi").dropDuplicates(KEY).select(*docs.columns)
+    return keyed.join(kept.select(*KEY).hint("merge"), KEY, "left_semi").dropDuplicates(KEY).select(*docs.columns)

@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+from churnlens.llm import simhash
 from churnlens.llm.common import with_key
 from churnlens.llm.decontamination import _hits, benchmark_hits, drop_contaminated
 from churnlens.llm.embeddings import near_vectors
@@ -23,7 +24,9 @@ from churnlens.llm.simhash import anchors, drop_near_duplicates, fingerprint, ne
 from churnlens.llm.token_counts import SPLIT, count_tokens, read_ranks
 from churnlens.llm.toxicity import score_toxicity, train_toxicity
 from churnlens.llm.url_rules import judge_urls
+from churnlens.operators import components
 from churnlens.operators.components import connected_components
+from churnlens.sources.tables import stored
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, copies int, words int"
 VOCABULARY = "river stone cloud market window garden letter number answer morning paper silver".split()
@@ -59,6 +62,23 @@ def test_components_match_brute_force(spark):
     assert found == {n: r for n, r in want.items() if n != r}
 
 
+def test_near_duplicates_send_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        out = stored(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(components, "stored", noted)
+    monkeypatch.setattr(simhash, "stored", noted)
+    docs = documents(spark, [prose(i // 3, 200) + " end" * (i % 3) for i in range(30)])
+    noted(simhash_groups(docs))
+    noted(drop_near_duplicates(docs))
+    assert sum("SortMergeJoin" in plan for plan in plans) > 4
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_fingerprint_follows_its_definition():
     def plain(text):
         words = text.encode().lower().split()
