@@ -7,6 +7,7 @@ import re
 
 import corpus_pipeline
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.llm import simhash
 from churnlens.llm.common import with_key
 from churnlens.llm.decontamination import _hits, benchmark_hits, drop_contaminated
-from churnlens.llm.embeddings import near_vectors
+from churnlens.llm.embeddings import DEALT, dealt_rows, near_vectors
 from churnlens.llm.language import drop_unidentified, predict_language, train_language
 from churnlens.llm.mixing import mix_sources, take_mix
 from churnlens.llm.passages import drop_repeated_passages, sentences
@@ -241,6 +242,17 @@ def test_long_sentences_are_cut_in_bounded_pieces():
         assert all(data[a:b].decode() for a, b in zip(starts, [*starts[1:], len(data)]))
 
 
+def test_vectors_are_dealt_to_many_tiles_in_small_frames():
+    part = pd.DataFrame({"node": range(300), "embedding": [[float(i)] for i in range(300)]})
+    tiles = [[i, *range(1000, 1000 + 7 * i)] for i in range(300)]
+    frames = list(dealt_rows(part, iter(tiles)))
+    assert max(map(len, frames)) <= DEALT + max(map(len, tiles))
+    dealt = pd.concat(frames)
+    assert dealt.groupby("node")["tile"].apply(list).to_list() == tiles
+    assert dealt[dealt["home"]]["tile"].to_list() == [own[0] for own in tiles]
+    assert [x[0] for x in dealt["embedding"]] == dealt["node"].to_list()
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(60, 20))
