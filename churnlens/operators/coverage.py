@@ -127,19 +127,29 @@ def product_overlap_days(clean: DataFrame) -> DataFrame:
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"), F.sum("days").alias("overlap_days")))
 
 
-def _in_force_months(clean: DataFrame, extra: list[str]) -> DataFrame:
-    """Distinct (customer, subscription, extra..., month index) for active rows in
-    force on the month's first day (``start_date <= day < expiry_date``)."""
+def _in_force_spans(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Months on whose first day an active row is in force (``start_date <= day < expiry_date``), as spans
+    ``m_from`` to ``m_to`` of month indexes per group of ``keys``, which don't overlap.
+
+    Along the order of their first months, a span keeps the months beyond the last one that earlier spans
+    reach. So no month is listed twice, and none has to be stored to find that out."""
     m_from = F.when(F.dayofmonth("start_date") == 1, month_index("start_date")).otherwise(
         month_index("start_date") + 1)
     m_to = month_index(F.date_sub("expiry_date", 1))
     spans = (clean.where((F.col("status") == "active") & (F.col("expiry_date") > F.col("start_date")))
-             .select("customer_id", "subscription_id", *extra, m_from.alias("m_from"), m_to.alias("m_to"))
-             .where(F.col("m_from") <= F.col("m_to"))
-             .distinct())
-    return (spans.select("customer_id", "subscription_id", *extra,
-                         F.explode(F.sequence("m_from", "m_to")).alias("m"))
-            .distinct())
+             .select(*keys, m_from.alias("m_from"), m_to.alias("m_to")).where(F.col("m_from") <= F.col("m_to"))
+             .groupBy(*keys, "m_from").agg(F.max("m_to").alias("m_to")))
+    before = Window.partitionBy(*keys).orderBy("m_from").rowsBetween(Window.unboundedPreceding, -1)
+    return (spans.withColumn("_reach", F.max("m_to").over(before))
+            .select(*keys, F.greatest("m_from", F.col("_reach") + 1).alias("m_from"), "m_to")
+            .where(F.col("m_from") <= F.col("m_to")))
+
+
+def _in_force_months(clean: DataFrame, extra: list[str]) -> DataFrame:
+    """Distinct (customer, subscription, extra..., month index) for active rows in
+    force on the month's first day (``start_date <= day < expiry_date``)."""
+    keys = ["customer_id", "subscription_id", *extra]
+    return _in_force_spans(clean, keys).select(*keys, F.explode(F.sequence("m_from", "m_to")).alias("m"))
 
 
 def monthly_active_customers(clean: DataFrame) -> DataFrame:

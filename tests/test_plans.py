@@ -77,3 +77,10 @@ def test_mrr_movements_carry_from_month_to_month(spark, sf01):
         assert min(r.new_mrr, r.expansion_mrr, r.contraction_mrr, r.churned_mrr) >= 0
         prev = r.mrr
     assert rows[-1].mrr == 0 and rows[-1].paying_customers == 0
+
+
+@pytest.mark.parametrize("name", ["mrr_by_month"])
+def test_months_in_force_are_listed_after_the_last_shuffle_by_customer(spark, sf001, name):
+    """Else a term is stored once for each of its months."""
+    above = _plan(getattr(jobs, name)(spark, sf001)).partition("explode(sequence(")
+    assert above[1] and "hashpartitioning(customer_id" not in above[0]
