@@ -171,19 +171,15 @@ def _contracted(clean: DataFrame, months_ahead: int = 0) -> Column:
 def monthly_churn_rate(clean: DataFrame) -> DataFrame:
     """Per month: customers with an active row in force on its first day, those
     still in force on the next month's first day, the rest (churned) and their
-    share. Each customer-month is emitted as "here this month" and as "here
-    next month" for the month before, then combined per (customer, month) in
-    one aggregation, without a window or a join. A month whose next one is
-    ``contracted`` compares with terms still to be renewed, so it is marked too."""
-    months = _in_force_months(clean, []).select("customer_id", "m")
-    both = months.select("customer_id", F.explode(F.array(
-        F.struct(F.col("m").alias("m"), F.lit(True).alias("here"), F.lit(False).alias("next")),
-        F.struct((F.col("m") - 1).alias("m"), F.lit(False).alias("here"), F.lit(True).alias("next")),
-    )).alias("_e")).select("customer_id", "_e.*")
-    per = both.groupBy("customer_id", "m").agg(F.max("here").alias("here"), F.max("next").alias("next"))
-    counts = per.where(F.col("here")).groupBy("m").agg(
+    share. A customer stays on in every month of a span but the last, and in that one if the
+    next span follows at once. A month whose next one is ``contracted`` compares with terms
+    still to be renewed, so it is marked too."""
+    following = F.lead("m_from").over(Window.partitionBy("customer_id").orderBy("m_from"))
+    months = (_in_force_spans(clean, ["customer_id"]).withColumn("_next", following)
+              .select("m_to", "_next", F.explode(F.sequence("m_from", "m_to")).alias("m")))
+    counts = months.groupBy("m").agg(
         F.count(F.lit(1)).alias("active_customers"),
-        F.count_if(F.col("next")).alias("retained_customers"))
+        F.count_if((F.col("m") < F.col("m_to")) | (F.col("_next") == F.col("m") + 1)).alias("retained_customers"))
     return counts.select(
         _month_start(F.col("m")).alias("month"), "active_customers", "retained_customers",
         (F.col("active_customers") - F.col("retained_customers")).alias("churned_customers"),
