@@ -228,21 +228,26 @@ def mrr_movements(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     ``mrr = previous mrr + new + expansion - contraction - churned``.
 
     A customer's revenue on a month's first day is the list price of each
-    distinct (subscription, product) in force then. Each customer-month is
-    paired with the month before by emitting it twice (as this month's revenue
-    and as next month's previous revenue) and summing per (customer, month):
-    one aggregation, no window and no join, and a large account adds one row
-    per month. Products missing from the catalog
-    are left out; ``contracted`` marks months after the last loaded term."""
-    months = _in_force_months(clean, ["product"])
-    prices = catalog.select("product", "monthly_price")
-    per = (months.join(prices, "product").groupBy("customer_id", "m")
-           .agg(F.sum("monthly_price").alias("_mrr")))
-    shifted = per.select("customer_id", F.explode(F.array(
-        F.struct(F.col("m").alias("m"), F.col("_mrr").alias("cur"), F.lit(0.0).alias("prev")),
-        F.struct((F.col("m") + 1).alias("m"), F.lit(0.0).alias("cur"), F.col("_mrr").alias("prev")),
-    )).alias("_e")).select("customer_id", "_e.*")
-    pairs = shifted.groupBy("customer_id", "m").agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev"))
+    distinct (subscription, product) in force then. It is summed along the months in
+    which it changes, as decimals, so that nothing is left of prices that were added and taken
+    away again; only those months are shuffled. Products missing from the catalog are left out;
+    ``contracted`` marks months after the last loaded term."""
+    keys = ["customer_id", "subscription_id", "product"]
+    price = F.coalesce(F.col("monthly_price").cast("decimal(28,12)"), F.lit(0).cast("decimal(28,12)"))
+    changes = (_in_force_spans(clean, keys).join(catalog.select("product", "monthly_price"), "product")
+               .select("customer_id", F.explode(F.array(
+                   F.struct(F.col("m_from").alias("m"), price.alias("change"), F.lit(1).alias("held")),
+                   F.struct((F.col("m_to") + 1).alias("m"), (-price).alias("change"), F.lit(-1).alias("held")),
+               )).alias("_e")).select("customer_id", "_e.*")
+               .groupBy("customer_id", "m").agg(F.sum("change").alias("change"), F.sum("held").alias("held")))
+    months = Window.partitionBy("customer_id").orderBy("m")
+    so_far = months.rowsBetween(Window.unboundedPreceding, 0)
+    levels = changes.select("m", "change", F.sum("change").over(so_far).alias("_level"), F.sum("held").over(so_far).alias("_held"),
+                            F.lead("m").over(months).alias("_next"))
+    last = F.when(F.col("_held") > 0, F.col("_next") - 1).otherwise(F.col("m"))
+    pairs = (levels.select("m", "change", "_level", F.explode(F.sequence("m", last)).alias("month"))
+             .select(F.col("month").alias("m"), F.col("_level").cast("double").alias("cur"),
+                     F.when(F.col("month") == F.col("m"), F.col("_level") - F.col("change")).otherwise(F.col("_level")).cast("double").alias("prev")))
     cur, prev = F.col("cur"), F.col("prev")
 
     def part(cond, value):

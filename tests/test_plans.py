@@ -79,7 +79,7 @@ def test_mrr_movements_carry_from_month_to_month(spark, sf01):
     assert rows[-1].mrr == 0 and rows[-1].paying_customers == 0
 
 
-@pytest.mark.parametrize("name", ["mrr_by_month", "monthly_churn_rate"])
+@pytest.mark.parametrize("name", ["mrr_by_month", "monthly_churn_rate", "mrr_movements"])
 def test_months_in_force_are_listed_after_the_last_shuffle_by_customer(spark, sf001, name):
     """Else a term is stored once for each of its months."""
     above = _plan(getattr(jobs, name)(spark, sf001)).partition("explode(sequence(")
