@@ -70,6 +70,21 @@ def test_report_writes_every_table_and_summaries_match_the_jobs(spark, sf001):
         assert rows(stored) == rows(getattr(jobs, name)(spark, sf001)), name
 
 
+def test_report_leaves_no_shuffle_files_behind(spark, sf001, monkeypatch):
+    """Those of a whole report would fill the disk."""
+    from churnlens.operators import cohorts
+    from churnlens.plans import report
+
+    def shuffle_files():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    monkeypatch.setattr(report, "report_metrics", lambda: {"cohort_retention": lambda t: cohorts.cohort_retention(t["ledger"])})
+    monkeypatch.setattr(report, "derived_metrics", dict)
+    before = shuffle_files()
+    report.retention_report(spark, sf001)
+    assert not shuffle_files() - before
+
+
 def test_report_writes_finish_before_an_error_is_raised(spark):
     import pytest
     from churnlens.plans.report import _write_all
