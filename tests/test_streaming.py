@@ -208,3 +208,10 @@ def test_a_lapse_ends_with_the_next_term_in_time(spark):
                                  "customer_id long, start_date date, expiry_date date, churned boolean")
     found = {(r["customer_id"], str(r["expired_on"]), r["churned"]) for r in lapses.lapses(rows).collect()}
     assert found == {(1, "2024-03-01", False), (2, "2024-02-01", False), (2, "2024-03-01", False), (3, "2024-06-01", False)}
+
+
+def test_loading_a_large_ledger_writes_it_once(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "StreamState", lambda *args: StreamState(*args, bucket_rows=100))
+    state, loads = streams.stored_ledger(spark, sf001, f"{scratch}/loaded-once")
+    assert loads and state.current["buckets"] == {}
+    assert state.read("ledger").count() == state.read("first_ledger").count() == jobs.clean(spark, sf001).count()
