@@ -210,6 +210,32 @@ def test_a_lapse_ends_with_the_next_term_in_time(spark):
     assert found == {(1, "2024-03-01", False), (2, "2024-02-01", False), (2, "2024-03-01", False), (3, "2024-06-01", False)}
 
 
+@pytest.mark.parametrize("stream", [
+    streams.stream_retention_kpi, streams.stream_daily_churns, streams.stream_viewing_minutes_hourly, streams.stream_renewal_alerts], ids=lambda s: s.__name__)
+def test_a_batch_reads_its_own_rows_once(spark, sf001, monkeypatch, stream):
+    root = tempfile.mkdtemp(prefix="churnlens-once-")
+    for name in STREAMED:
+        os.symlink(f"{sf001}/{name}.parquet", f"{root}/{name}.parquet")
+    read, received = spark.sparkContext.accumulator(0), []
+
+    @F.udf("boolean")
+    def is_read(_):
+        read.add(1)
+        return True
+
+    run = streams._run
+
+    def counting_run(stream, handler, *rest):
+        def handle(batch, epoch):
+            received.append(batch.count())
+            handler(batch.where(is_read.asNondeterministic()(batch.columns[0])), epoch)
+        run(stream, handle, *rest)
+
+    monkeypatch.setattr(streams, "_run", counting_run)
+    stream(spark, root)
+    assert 0 < read.value <= sum(received)
+
+
 def test_loading_a_large_ledger_writes_it_once(spark, sf001, scratch, monkeypatch):
     monkeypatch.setattr(streams, "StreamState", lambda *args: StreamState(*args, bucket_rows=100))
     state, loads = streams.stored_ledger(spark, sf001, f"{scratch}/loaded-once")
