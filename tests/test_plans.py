@@ -84,3 +84,9 @@ def test_months_in_force_are_listed_after_the_last_shuffle_by_customer(spark, sf
     """Else a term is stored once for each of its months."""
     above = _plan(getattr(jobs, name)(spark, sf001)).partition("explode(sequence(")
     assert above[1] and "hashpartitioning(customer_id" not in above[0]
+
+
+def test_cube_levels_are_listed_after_the_last_step_by_customer(spark, sf001):
+    """Else each of a customer's combinations is held, and spilled, once for each of the 16 levels."""
+    above = _plan(jobs.retention_cube(spark, sf001)).partition("explode([0,1,2,")
+    assert above[1] and "keys=[customer_id" not in above[0]
