@@ -211,7 +211,8 @@ def test_a_lapse_ends_with_the_next_term_in_time(spark):
 
 
 @pytest.mark.parametrize("stream", [
-    streams.stream_retention_kpi, streams.stream_daily_churns, streams.stream_viewing_minutes_hourly, streams.stream_renewal_alerts], ids=lambda s: s.__name__)
+    streams.stream_retention_kpi, streams.stream_daily_churns, streams.stream_viewing_minutes_hourly, streams.stream_renewal_alerts,
+    streams.stream_winback_latency], ids=lambda s: s.__name__)
 def test_a_batch_reads_its_own_rows_once(spark, sf001, monkeypatch, stream):
     root = tempfile.mkdtemp(prefix="churnlens-once-")
     for name in STREAMED:
@@ -241,3 +242,27 @@ def test_loading_a_large_ledger_writes_it_once(spark, sf001, scratch, monkeypatc
     state, loads = streams.stored_ledger(spark, sf001, f"{scratch}/loaded-once")
     assert loads and state.current["buckets"] == {}
     assert state.read("ledger").count() == state.read("first_ledger").count() == jobs.clean(spark, sf001).count()
+
+
+def test_a_batch_writes_only_the_matches_that_it_changes(spark, sf001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="churnlens-matches-")
+    ledger = spark.read.parquet(f"{sf001}/subscription_ledger.parquet").limit(0)
+    written, write = [], StreamState.write
+
+    def counting_write(state, name, rows, replaced=None):
+        if name == "matches":
+            written.append((rows.count(), replaced.count() if replaced else 0))
+        write(state, name, rows, replaced)
+
+    def deliver(*events):
+        """Made-up rows of one account: (first row_seq, number of rows, status, sub_type, day)."""
+        rows = [(at + i, 1, "base", status, sub_type, day, day) for at, n, status, sub_type, day in events for i in range(n)]
+        made = spark.createDataFrame(rows, "row_seq long, customer_id long, product string, status string, sub_type string, start_date string, expiry_date string")
+        ledger.unionByName(made, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(f"{root}/subscription_ledger.parquet")
+        return {(r["churn_row_seq"], r["rejoin_row_seq"]) for r in streams.stream_winback_latency(spark, root).collect()}
+
+    monkeypatch.setattr(StreamState, "write", counting_write)
+    deliver((0, 30, "churned", "churned", "1/1/2024"), (100, 20, "active", "winback", "2/1/2024"))
+    deliver((30, 1, "churned", "churned", "1/1/2024"), (120, 1, "active", "winback", "2/1/2024"), (0, 5, "churned", "churned", "1/1/2024"))
+    assert deliver((200, 1, "active", "winback", "1/15/2024")) == {(churn, 200) for churn in range(31)}
+    assert written == [(600, 0), (51, 0), (31, 651)]
