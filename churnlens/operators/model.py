@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import strip_ws
+from churnlens.sources.ledger import DEDUPE_KEYS
+from churnlens.sources.tables import stored_in_columns
 
 CATEGORICAL = ["product", "offer_period", "sub_type", "segment", "channel"]
 NUMERIC = ["term_days", "tenure_days", "renewals", "churned_before", "recent_minutes", "charges",
@@ -25,46 +27,48 @@ NUMERIC = ["term_days", "tenure_days", "renewals", "churned_before", "recent_min
 VIEWING_DAYS = 30
 
 
-def _recent_viewing(terms: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Minutes watched on each term's subscription in the ``VIEWING_DAYS`` days before it was seen.
+SUBSCRIPTION = ["customer_id", "subscription_id"]
 
-    Days are joined by blocks of that length, so a term meets two blocks and no others."""
-    def block(day):
-        return F.floor(F.unix_date(day) / VIEWING_DAYS)
 
-    daily = (sessions.where("subscription_id is not null").groupBy("customer_id", "subscription_id", "session_date")
-             .agg(F.sum("minutes").alias("minutes")).withColumn("block", block(F.col("session_date"))))
-    seen = terms.select("row_seq", "customer_id", "subscription_id", "seen_on", F.explode(F.array(
-        block(F.col("seen_on")), block(F.col("seen_on")) - 1)).alias("block"))
-    return (seen.join(daily, ["customer_id", "subscription_id", "block"])
-            .where(F.datediff("seen_on", "session_date").between(1, VIEWING_DAYS))
-            .groupBy("row_seq").agg(F.log1p(F.sum("minutes")).alias("recent_minutes")))
+def _viewing(sessions: DataFrame) -> DataFrame:
+    """The minutes watched on each subscription, by day."""
+    return (sessions.select(*SUBSCRIPTION, "session_date", "minutes").where("subscription_id is not null").repartition(*SUBSCRIPTION)
+            .groupBy(*SUBSCRIPTION, "session_date").agg(F.sum("minutes").alias("minutes"))
+            .groupBy(*SUBSCRIPTION).agg(F.collect_list(F.struct("session_date", "minutes")).alias("viewing")))
 
 
-def _charges(terms: DataFrame, payments: DataFrame) -> DataFrame:
-    """How the charges went that were due on each term's subscription before it was seen. ``attempts``
-    and ``failed`` are those of the last one."""
-    charges = payments.dropDuplicates(["payment_id"]).select(
-        "customer_id", "subscription_id", "due_on", "payment_id", "attempts", (F.col("outcome") == "failed").cast("double").alias("failed"),
+def _charges(payments: DataFrame) -> DataFrame:
+    """The charges due on each subscription and how they went."""
+    charges = payments.select(
+        *SUBSCRIPTION, "due_on", "payment_id", "attempts", (F.col("outcome") == "failed").cast("double").alias("failed"),
         (~F.col("auto_pay")).cast("double").alias("manual_pay"))
-    last = F.struct("due_on", "payment_id")
-    return (terms.select("row_seq", "customer_id", "subscription_id", "seen_on").join(charges, ["customer_id", "subscription_id"])
-            .where("due_on < seen_on").groupBy("row_seq").agg(
-                F.log1p(F.count("*")).alias("charges"), F.max_by("attempts", last).cast("double").alias("attempts"),
-                F.max_by("failed", last).alias("failed"), F.max_by("manual_pay", last).alias("manual_pay")))
+    return (charges.repartition(*SUBSCRIPTION).dropDuplicates(["payment_id", *SUBSCRIPTION]).groupBy(*SUBSCRIPTION)
+            .agg(F.collect_list(F.struct("due_on", "payment_id", "attempts", "failed", "manual_pay")).alias("due")))
 
 
 def subscription_terms(clean: DataFrame, sessions: DataFrame, accounts: DataFrame, payments: DataFrame, as_of) -> DataFrame:
     """One row per active ledger row with its features, whether it churned at its expiry
-    (``label``), and whether it is the subscription's latest."""
-    churned = clean.where("status = 'churned'").select("customer_id", "subscription_id", "expiry_date").distinct()
+    (``label``), and whether it is the subscription's latest.
+
+    Copies of ledger rows may still be there. Terms meet all that is known of their subscription in one
+    place, so they are shuffled twice: by subscription, and by customer. ``recent_minutes`` covers the ``VIEWING_DAYS``
+    days before a term was seen, ``charges`` those due before; ``attempts`` and ``failed`` are those of the last one."""
+    churned = clean.where("status = 'churned'").groupBy(*SUBSCRIPTION).agg(F.collect_set("expiry_date").alias("churned_on"))
     customers = clean.groupBy("customer_id").agg(
         F.min("start_date").alias("first_start"), F.min(F.when(F.col("status") == "churned", F.col("expiry_date"))).alias("first_churn"))
-    terms = clean.where("status = 'active'").withColumn(
-        "seen_on", F.least(F.col("expiry_date"), F.lit(as_of).cast("date")))
-    keyed = (terms.join(churned.withColumn("label", F.lit(1.0)), ["customer_id", "subscription_id", "expiry_date"], "left")
-             .join(customers, "customer_id").join(accounts.select("customer_id", "segment"), "customer_id", "left")
-             .join(_recent_viewing(terms, sessions), "row_seq", "left").join(_charges(terms, payments), "row_seq", "left"))
+    terms = (clean.where("status = 'active'").select("row_seq", *SUBSCRIPTION, "product", "offer_period", "sub_type", "status", "channel",
+                                                     "version", "is_latest", "start_date", "expiry_date")
+             .repartition(*SUBSCRIPTION).dropDuplicates([*DEDUPE_KEYS, "subscription_id"])
+             .withColumn("seen_on", F.least(F.col("expiry_date"), F.lit(as_of).cast("date"))))
+    recent = F.filter("viewing", lambda x: F.datediff("seen_on", x.session_date).between(1, VIEWING_DAYS))
+    known = (terms.join(churned, SUBSCRIPTION, "left").join(_viewing(sessions), SUBSCRIPTION, "left").join(_charges(payments), SUBSCRIPTION, "left")
+             .withColumn("due", F.filter("due", lambda x: x.due_on < F.col("seen_on"))).withColumn("last", F.array_max("due"))
+             .withColumns({
+                 "label": F.array_contains("churned_on", F.col("expiry_date")).cast("double"),
+                 "recent_minutes": F.log1p(F.aggregate(recent, F.lit(0).cast("long"), lambda sum, x: sum + F.coalesce(x.minutes, F.lit(0)))),
+                 "charges": F.log1p(F.size("due")), "attempts": F.col("last.attempts"), "failed": F.col("last.failed"),
+                 "manual_pay": F.col("last.manual_pay")})
+             .drop("churned_on", "viewing", "due", "last"))
     features = {
         "channel": F.lower(strip_ws("channel")),
         "term_days": F.datediff("expiry_date", "start_date"),
@@ -72,7 +76,7 @@ def subscription_terms(clean: DataFrame, sessions: DataFrame, accounts: DataFram
         "renewals": F.col("version") - 1,
         "churned_before": F.coalesce(F.col("first_churn") < F.col("start_date"), F.lit(False)),
     }
-    known = keyed.withColumns(features)
+    known = known.join(customers, "customer_id").join(accounts.select("customer_id", "segment"), "customer_id", "left").withColumns(features)
     return known.select("row_seq", "customer_id", "subscription_id", "expiry_date", F.coalesce("is_latest", F.lit(False)).alias("is_latest"),
                         F.coalesce("label", F.lit(0.0)).alias("label"), *CATEGORICAL,
                         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC])
@@ -123,7 +127,7 @@ def churn_risk_scores(clean: DataFrame, sessions: DataFrame, accounts: DataFrame
     next after ``as_of`` counts, or the one that expired last if none still runs; ``running`` tells
     them apart. The model learns from the terms that ended by ``as_of``."""
     as_of = as_of or as_of_date(clean)
-    terms = subscription_terms(clean, sessions, accounts, payments, as_of).checkpoint(eager=True)
+    terms = stored_in_columns(subscription_terms(clean, sessions, accounts, payments, as_of))
     model = fit_churn_model(training_examples(terms, as_of))
     days = F.datediff("expiry_date", F.lit(as_of).cast("date"))
     next_first = F.struct((days <= 0).alias("ended"), F.abs(days).alias("days"), "row_seq")

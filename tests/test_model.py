@@ -35,3 +35,17 @@ def test_every_active_customer_has_one_score(spark, sf001):
     rows = jobs.churn_risk_model(spark, sf001).collect()
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
     assert len({r.customer_id for r in rows}) == len(rows) == jobs.retention_kpi(spark, sf001).first().active_customers
+
+
+def test_terms_are_shuffled_by_subscription_and_customer_only(spark, sf001):
+    """A join back by row would move them, and all columns, once more for every kind of feature."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ledger = jobs.valid(spark, sf001)
+        terms = model.subscription_terms(ledger, jobs.sessions(spark, sf001), jobs.accounts(spark, sf001),
+                                         read_table(spark, sf001, "payments"), model.as_of_date(ledger))
+        plan = terms._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(customer_id" in plan and "hashpartitioning(row_seq" not in plan
